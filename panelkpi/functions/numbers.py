@@ -14,7 +14,6 @@ from panelkpi.functions.text import trim_white_space
 
 # A whole number, optionally signed, optionally with a zero fraction such as `12.0`.
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
-_INTEGER_PART = r"^[+-]?[0-9]+"
 
 
 def parse_whole_number(c: Column) -> Column:
@@ -23,7 +22,7 @@ def parse_whole_number(c: Column) -> Column:
     `1,234`, `-`, `12.5`, `NaN` and out-of-range values give null.
     """
     t = trim_white_space(c)
-    return F.when(t.rlike(WHOLE_NUMBER), F.regexp_extract(t, _INTEGER_PART, 0).try_cast("bigint"))
+    return F.when(t.rlike(WHOLE_NUMBER), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
 def rate_tenths_even(attendances: Column, breaches: Column) -> Column:

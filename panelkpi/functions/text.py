@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from panelkpi.config import NULL_TOKENS
 
-# Characters with the Unicode White_Space property, as a regex class that Java and RE2 both read.
-WHITE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+# The characters with the Unicode White_Space property, by code point.
+WHITE_SPACE_CODE_POINTS = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
+WHITE_SPACE = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 
 def trim_white_space(c: Column) -> Column:
     """Strip all Unicode white space (tabs, no-break spaces...) from both ends.
 
-    Spark's ``trim`` removes only the ASCII space, so a regex is used instead.
+    Spark's ``trim`` removes only the ASCII space; ``btrim`` with an explicit character set
+    covers the rest without a regular expression.
     """
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalise_label(c: Column) -> Column:

@@ -27,6 +27,7 @@ from panelkpi.config import (
     PANEL_COLUMNS,
     TOTAL_MARKER,
 )
+from panelkpi.functions.cache import cache_per_context
 from panelkpi.functions.dates import parse_period
 from panelkpi.functions.numbers import parse_whole_number, rate_tenths_even
 from panelkpi.functions.text import normalise_label
@@ -45,9 +46,13 @@ def is_total_row(org_code: Column, marker: str = TOTAL_MARKER) -> Column:
 def removal_reason(max_rate: float = MAX_RATE) -> Column:
     """Why the panel removes a raw row (null when it is kept), from the row's raw text."""
     rate = rate_tenths_even(parse_whole_number(F.col("att_type1")), parse_whole_number(F.col("over4hr_type1")))
+    return _reason(is_total_row(F.col("org_code")), parse_period(F.col("period")), rate, max_rate)
+
+
+def _reason(total: Column, date: Column, rate: Column, max_rate: float) -> Column:
     return (
-        F.when(is_total_row(F.col("org_code")), F.lit(TOTAL_ROW))
-        .when(parse_period(F.col("period")).isNull(), F.lit(UNDATED))
+        F.when(total, F.lit(TOTAL_ROW))
+        .when(date.isNull(), F.lit(UNDATED))
         .when(rate > F.lit(max_rate), F.lit(RATE_OVER_100))
     )
 
@@ -66,27 +71,42 @@ def typed_rows(raw: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
     and ``reason`` (null when the row is kept).  Labels are trimmed of all Unicode white
     space and upper-cased; ``period`` is kept as submitted; measures that are not whole
     numbers become null; totals count nulls as 0; null 12-hour waits become 0.
+
+    Parsing happens in one projection and deriving in the next, so each cell is parsed
+    once however many derived columns use it.
     """
     passthrough = [c for c in raw.columns if c not in CLEAN_NAMES]
-    typed = raw.select(
-        *passthrough,
-        removal_reason(max_rate).alias("reason"),
+    context = raw.sparkSession.sparkContext
+    typed = raw.select(*passthrough, *_parsed_columns(context))
+    derived = typed.select(*passthrough, *_derived_columns(context))
+    return derived.select(
+        *passthrough, *PANEL_COLUMNS, _reason(F.col("_total"), F.col("date"), F.col("type1_4hr_pct"), max_rate).alias("reason")
+    )
+
+
+@cache_per_context
+def _parsed_columns() -> list[Column]:
+    return [
         F.col("period"),
         *[normalise_label(F.col(c)).alias(c) for c in LABEL_COLUMNS[1:]],
         *[parse_whole_number(F.col(c)).alias(c) for c in MEASURE_COLUMNS],
         parse_period(F.col("period")).alias("date"),
-    )
-    return typed.select(
-        *passthrough,
-        *[c for c in CLEAN_NAMES if c != "wait_12hr_plus_dta"],
+        is_total_row(F.col("org_code")).alias("_total"),
+    ]
+
+
+@cache_per_context
+def _derived_columns() -> list[Column]:
+    return [
+        *[F.col(c) for c in CLEAN_NAMES if c != "wait_12hr_plus_dta"],
         F.coalesce(F.col("wait_12hr_plus_dta"), F.lit(0).cast("bigint")).alias("wait_12hr_plus_dta"),
-        "date",
+        F.col("date"),
         _sum_as_zero(ATTENDANCE_PARTS).alias("total_attendances"),
         _sum_as_zero(BREACH_PARTS).alias("total_over4hr"),
         rate_tenths_even(F.col("att_type1"), F.col("over4hr_type1")).alias("type1_4hr_pct"),
         _sum_as_zero(ADMISSION_PARTS).alias("total_emerg_adm"),
-        "reason",
-    )
+        F.col("_total"),
+    ]
 
 
 def order_panel(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:

@@ -323,3 +323,48 @@ def all_providers_vs_national(spark: SparkSession, folder: str) -> DataFrame:
     return fo.all_providers_vs_national(ld.panel, ld.national)
 
 
+
+
+# --- jobs ----------------------------------------------------------------------------------
+
+
+def ingest_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a fresh store from the folder and return the stored panel."""
+    from panelkpi.plans import jobs
+
+    return jobs.ingest_and_publish(spark, folder, jobs.fresh_store(spark)).panel
+
+
+def sql_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then run the six reports over the published tables; one summary row per report."""
+    from panelkpi.plans import jobs
+
+    out = jobs.fresh_store(spark)
+    jobs.ingest_and_publish(spark, folder, out)
+    return jobs.sql_reports(spark, out)
+
+
+def audit_and_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then audit and reconcile; raises when a gate or a figure fails."""
+    from panelkpi.plans import jobs
+
+    out = jobs.fresh_store(spark)
+    ld = load(spark, folder)
+    jobs.ingest_and_publish(spark, folder, out)
+    return jobs.audit_and_reconcile(spark, out, ld.expected)
+
+
+def chart_data_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish, then rebuild the chart tables from the stored national and focus tables."""
+    from panelkpi.plans import jobs
+
+    out = jobs.fresh_store(spark)
+    jobs.ingest_and_publish(spark, folder, out)
+    return jobs.chart_data_refresh(spark, out)
+
+
+def monthly_reporting_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole monthly cycle into a fresh store; one status row per step."""
+    from panelkpi.plans import jobs
+
+    return jobs.monthly_reporting_run(spark, folder, jobs.fresh_store(spark))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelkpi.config import BROADCAST_MAX_ROWS, CLEAN_NAMES, LABEL_HEADERS, PUBLISHED_HEADERS
 from panelkpi.functions.text import null_if_token, trim_white_space
+from panelkpi.functions.cache import cache_per_context
 from panelkpi.operators.joins import broadcast_if_small
 
 
@@ -61,32 +62,71 @@ def header_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def check_label_headers(layout: DataFrame) -> None:
-    """Raise naming the files that lack any of the four label headers."""
+def _lacking_labels() -> Column:
     label_names = CLEAN_NAMES[: len(LABEL_HEADERS)]
-    lacking = F.filter(
+    return F.filter(
         F.array(*[F.when(F.col(f"pos_{n}") == 0, F.lit(h)) for h, n in zip(LABEL_HEADERS, label_names)]),
         lambda x: x.isNotNull(),
     )
-    bad = layout.select("source_file", lacking.alias("lacking")).where(F.size("lacking") > 0).limit(20).collect()
-    if bad:
-        detail = "; ".join(f"{r.source_file}: {', '.join(r.lacking)}" for r in bad)
-        raise MissingLabelHeaderError(f"submission files lack label headers: {detail}")
 
 
-def bind_cells(lines: DataFrame, layout: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def layout_stats(layout: DataFrame) -> tuple[int, int]:
+    """One pass over the layout: how many files, and how many lack a label header."""
+    row = layout.agg(F.count(F.lit(1)).alias("files"), F.count_if(F.size(_lacking_labels()) > 0).alias("bad")).first()
+    return int(row.files), int(row.bad)
+
+
+def check_label_headers(layout: DataFrame, bad: int | None = None) -> None:
+    """Raise naming the files (up to 20) that lack any of the four label headers."""
+    if bad is None:
+        bad = layout_stats(layout)[1]
+    if not bad:
+        return
+    rows = layout.select("source_file", _lacking_labels().alias("lacking")).where(F.size("lacking") > 0)
+    sample = rows.orderBy("source_file").limit(20).collect()
+    detail = "; ".join(f"{r.source_file}: {', '.join(r.lacking)}" for r in sample)
+    raise MissingLabelHeaderError(f"{bad} submission file(s) lack label headers: {detail}")
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A large input already arrives in many splits and is left alone; a small one that sits
+    in a single file would otherwise be parsed by one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def bind_cells(
+    lines: DataFrame, layout: DataFrame, files: int | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Name each line's cells by its file's header: ``source_file`` plus the 22 clean columns, all text.
 
     A column the file lacks, or a trailing cell a ragged line lacks, is null; so is an
-    empty cell or a null token.  Other cells are kept verbatim.
+    empty cell or a null token.  Other cells are kept verbatim.  The layout (one row per
+    file) is broadcast when it has at most ``broadcast_max_rows`` rows; beyond that the
+    join shuffles on ``source_file`` and adaptive execution splits very large files.
     """
-    joined = lines.join(broadcast_if_small(layout, broadcast_max_rows), "source_file", "inner")
+    if files is None:
+        side = broadcast_if_small(layout, broadcast_max_rows)
+    else:
+        side = F.broadcast(layout) if files <= broadcast_max_rows else layout
+    joined = spread_scan(lines).join(side, "source_file", "inner")
+    return joined.select("source_file", *_named_cells(lines.sparkSession.sparkContext))
+
+
+@cache_per_context
+def _named_cells() -> list[Column]:
     cells = F.col("cells")
-    named = [
+    return [
         null_if_token(F.when(F.col(f"pos_{n}") > 0, F.get(cells, F.col(f"pos_{n}") - 1))).alias(n)
         for n in CLEAN_NAMES
     ]
-    return joined.select("source_file", *named)
 
 
 def raw_submissions(subs: Submissions, check_labels: bool = True) -> DataFrame:
@@ -95,6 +135,7 @@ def raw_submissions(subs: Submissions, check_labels: bool = True) -> DataFrame:
     Repeated lines and total lines are kept.  Raises if a file lacks a label header.
     """
     layout = header_layout(subs.files)
+    files, bad = layout_stats(layout)
     if check_labels:
-        check_label_headers(layout)
-    return bind_cells(subs.lines, layout)
+        check_label_headers(layout, bad)
+    return bind_cells(subs.lines, layout, files)
