@@ -96,3 +96,48 @@ def file_arrival_lag(panel_with_source: DataFrame, files: DataFrame) -> DataFram
         F.coalesce(F.col("revised"), F.lit(False)).alias("revised"),
         F.coalesce(F.col("_later_first") < F.col("received_at"), F.lit(False)).alias("arrived_after_later_month"),
     )
+
+
+def merge_latest_files(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge incoming panel rows into stored ones under the latest-file rule.
+
+    Stored rows of a file that arrives again are replaced by its incoming rows, so merging
+    the same file twice changes nothing; then each provider-month keeps its latest file.
+    """
+    if stored is None:
+        return latest_file_rows(incoming)
+    incoming_files = incoming.select("source_file").distinct()
+    kept = stored.join(incoming_files, "source_file", "left_anti")
+    return latest_file_rows(kept.unionByName(incoming.select(*stored.columns)))
+
+
+def upsert_into_store(incoming: DataFrame, path: str) -> DataFrame:
+    """Merge panel rows (with ``source_file`` and ``received_at``) into the table at ``path``.
+
+    The table is partitioned by month and only the months that the incoming rows report are
+    rewritten (dynamic partition overwrite).  The merged months are checkpointed to the
+    session's checkpoint folder before they replace the partitions they were read from.
+    """
+    from pyspark.errors import AnalysisException
+
+    from panelkpi.session import checkpoint_dir
+
+    spark = incoming.sparkSession
+    rows = incoming.select(*REVISION_COLUMNS)
+    try:
+        stored = spark.read.parquet(path).select(*REVISION_COLUMNS)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        # One row per reported month: bounded by the calendar, not by the data.
+        months = bounded_broadcast(rows.select("date").distinct())
+        stored = stored.join(months, "date", "left_semi")
+    checkpoint_dir(spark)
+    merged = merge_latest_files(stored, rows).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )
+    return spark.read.parquet(path).select(*REVISION_COLUMNS)

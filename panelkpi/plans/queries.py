@@ -75,8 +75,10 @@ def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_upsert_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every delivered file into a fresh stored panel under the latest-file rule."""
     ld = load(spark, folder)
-    return rv.latest_file_rows(rv.with_received_at(ld.panel_with_source, ld.subs.files))
+    out = output_dir(spark, "revision_upsert")
+    return rv.upsert_into_store(rv.with_received_at(ld.panel_with_source, ld.subs.files), f"{out}/panel")
 
 
 def revised_submission_changes(spark: SparkSession, folder: str) -> DataFrame:
