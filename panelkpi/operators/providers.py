@@ -234,3 +234,33 @@ def provider_month_gaps(panel: DataFrame) -> DataFrame:
     )
     calendar = (F.months_between("last_date", "first_date").cast("bigint") + 1)
     return span.withColumn("months_missing", (calendar - F.col("months_present")).cast("bigint"))
+
+
+def provider_year_change(eligible: DataFrame, cutover: dt.date = FY_CUTOVER) -> DataFrame:
+    """Per code with eligible months in both years around the cutover: each year's rate and the change.
+
+    Rates are one-decimal means exact on the tenths; the change is taken on the rounded rates.
+    """
+    from panelkpi.functions.dates import fy_labels
+
+    before, after = fy_labels(cutover)
+    fy = financial_year(F.col("date"), cutover)
+    per_code = eligible.groupBy("org_code").agg(
+        F.count_if(fy == before).alias("months_before"),
+        F.sum(F.when(fy == before, tenths(_rate()))).alias("_s0"),
+        F.count_if(fy == after).alias("months_after"),
+        F.sum(F.when(fy == after, tenths(_rate()))).alias("_s1"),
+    )
+    both = per_code.where((F.col("months_before") > 0) & (F.col("months_after") > 0))
+    r0 = round_mean_tenths(F.col("_s0"), F.col("months_before"))
+    r1 = round_mean_tenths(F.col("_s1"), F.col("months_after"))
+    return both.select(
+        "org_code",
+        F.lit(before).alias("first_year"),
+        "months_before",
+        r0.alias("first_avg_4hr_pct"),
+        F.lit(after).alias("second_year"),
+        "months_after",
+        r1.alias("second_avg_4hr_pct"),
+        ((tenths(r1) - tenths(r0)) / F.lit(10.0)).alias("change"),
+    )

@@ -141,3 +141,12 @@ def upsert_into_store(incoming: DataFrame, path: str) -> DataFrame:
         .parquet(path)
     )
     return spark.read.parquet(path).select(*REVISION_COLUMNS)
+
+
+def provider_revision_impact(changes: DataFrame) -> DataFrame:
+    """Per code: months reported by several files, months whose Type 1 breaches changed, net change."""
+    return changes.groupBy("org_code").agg(
+        F.count(F.lit(1)).alias("revised_months"),
+        F.count_if(F.col("delta") != 0).alias("changed_months"),
+        F.sum("delta").alias("net_breach_change"),
+    )

@@ -370,3 +370,15 @@ def monthly_reporting_run(spark: SparkSession, folder: str) -> DataFrame:
     from panelkpi.plans import jobs
 
     return jobs.monthly_reporting_run(spark, folder, jobs.fresh_store(spark))
+
+
+# --- further reports -----------------------------------------------------------------------
+
+
+def provider_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    ld = load(spark, folder)
+    return rv.provider_revision_impact(rv.revised_submission_changes(rv.with_received_at(ld.panel_with_source, ld.subs.files)))
+
+
+def provider_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.provider_year_change(pr.eligible_months(load(spark, folder).panel))
