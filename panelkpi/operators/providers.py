@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelkpi.config import CHECK_MIN_ATTENDANCES, FY_CUTOVER, MIN_ATTENDANCES, MIN_MONTHS, NAME_WIDTH, TOP_K
-from panelkpi.functions.dates import financial_year
+from panelkpi.functions.dates import financial_year, fy_labels
 from panelkpi.functions.numbers import round_mean_tenths, tenths
 from panelkpi.operators.joins import bounded_broadcast
 from panelkpi.operators.quality import better_than, provider_rate_sums
@@ -134,7 +134,7 @@ def provider_standing(panel: DataFrame, national: DataFrame, code: str) -> DataF
     f = focus.select(F.struct("sum_tenths", "months")).scalar()
     counts = sums.agg(
         F.struct(
-            (F.count_if(better_than(sums, f.getField("sum_tenths"), f.getField("months"), code)) + 1)
+            (F.count_if(better_than(f.getField("sum_tenths"), f.getField("months"), code)) + 1)
             .cast("int")
             .alias("rank"),
             F.count(F.lit(1)).alias("n_ranked"),
@@ -241,8 +241,6 @@ def provider_year_change(eligible: DataFrame, cutover: dt.date = FY_CUTOVER) ->
 
     Rates are one-decimal means exact on the tenths; the change is taken on the rounded rates.
     """
-    from panelkpi.functions.dates import fy_labels
-
     before, after = fy_labels(cutover)
     fy = financial_year(F.col("date"), cutover)
     per_code = eligible.groupBy("org_code").agg(

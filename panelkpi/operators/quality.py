@@ -20,8 +20,8 @@ from panelkpi.config import (
     MEASURE_COLUMNS,
     RECONCILE_TOLERANCE,
 )
-from panelkpi.functions.dates import month_label
-from panelkpi.functions.numbers import parse_whole_number, round_mean_hundredths, tenths
+from panelkpi.functions.dates import month_label, parse_period
+from panelkpi.functions.numbers import parse_whole_number, rate_tenths_even, round_mean_hundredths, tenths
 from panelkpi.operators.clean import TOTAL_ROW, UNDATED, RATE_OVER_100, is_total_row
 from panelkpi.operators.combine import combine_one_row, explode_structs, share_pct
 from panelkpi.operators.joins import bounded_broadcast
@@ -192,7 +192,7 @@ def provider_rate_sums(panel: DataFrame) -> DataFrame:
     )
 
 
-def better_than(sums: DataFrame, focus_sum: Column, focus_n: Column, code: str) -> Column:
+def better_than(focus_sum: Column, focus_n: Column, code: str) -> Column:
     """Providers ranked ahead of one: higher exact mean, or the same mean and a smaller code."""
     mean = F.col("sum_tenths") / F.col("months")
     focus_mean = focus_sum / focus_n
@@ -211,7 +211,7 @@ def headline_figures(panel: DataFrame, national: DataFrame, code: str) -> DataFr
         F.sum("rows").cast("double").alias("rows"),
         F.count("org_code").cast("double").alias("providers"),
         F.count_if(F.col("months") > 0).cast("double").alias("ranked_orgs"),
-        F.when(f_n.isNotNull(), F.count_if((F.col("months") > 0) & better_than(sums, f_sum, f_n, code)) + 1)
+        F.when(f_n.isNotNull(), F.count_if((F.col("months") > 0) & better_than(f_sum, f_n, code)) + 1)
         .cast("double")
         .alias("focus_rank"),
         F.max(F.when(F.col("org_code") == F.lit(code), round_mean_hundredths(F.col("sum_tenths"), F.col("months"))))
@@ -253,8 +253,6 @@ def enforce_reconciliation(reconciled: DataFrame) -> list:
 
 def zero_breach_sensitivity(panel: DataFrame, min_att: int = CHECK_MIN_ATTENDANCES) -> DataFrame:
     """National mean monthly rate as published and without suspected non-submissions."""
-    from panelkpi.functions.numbers import rate_tenths_even
-
     keep = ~F.coalesce(_zero_breach(min_att), F.lit(False))
     monthly = panel.groupBy("date").agg(
         F.coalesce(F.sum("att_type1"), F.lit(0).cast("bigint")).alias("a"),
@@ -328,8 +326,6 @@ def after_total_drop(raw: DataFrame) -> DataFrame:
 
 def period_dates(raw: DataFrame) -> DataFrame:
     """Each distinct period text (after the total-row drop), the month it resolves to, and its line count."""
-    from panelkpi.functions.dates import parse_period
-
     counts = after_total_drop(raw).groupBy("period").agg(F.count(F.lit(1)).alias("n_lines"))
     return counts.select("period", parse_period(F.col("period")).alias("date"), "n_lines")
 

@@ -20,7 +20,7 @@ from panelkpi.operators import providers as pr
 from panelkpi.operators import quality as qa
 from panelkpi.operators import regions as rg
 from panelkpi.operators import series as se
-from panelkpi.operators.clean import dated_rows, panel_rows
+from panelkpi.operators.clean import dated_rows, panel_rows, rejected_rows
 from panelkpi.plans.load import load
 from panelkpi.session import output_dir
 from panelkpi.sources import store
@@ -63,8 +63,6 @@ def ingest_and_publish(spark: SparkSession, folder: str, out: str, focus_code: s
         store.write_table(checks.drop("ordinal"), out, "quality_checks")
         store.write_table(qa.quality_summary(checks), out, "quality_summary")
         store.write_table(qa.zero_breach_months(dated_rows(rows)), out, "zero_breach_months")
-        from panelkpi.operators.clean import rejected_rows
-
         store.write_table(rejected_rows(ld.raw), out, "rejected")
     finally:
         rows.unpersist()

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkpi.config import PANEL_COLUMNS
+
 PANEL_TABLE = "panel"
 NATIONAL_TABLE = "national"
 FOCUS_TABLE = "focus"
@@ -51,8 +53,7 @@ def write_panel(panel: DataFrame, store: str) -> str:
 
 
 def scan_panel(spark: SparkSession, store: str, columns: Sequence[str] | None = None) -> DataFrame:
-    from panelkpi.config import PANEL_COLUMNS
-
+    """Read the stored panel with its columns in published order."""
     df = scan_table(spark, store, PANEL_TABLE)
     return df.select(*(columns or PANEL_COLUMNS))
 

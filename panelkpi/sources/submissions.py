@@ -92,13 +92,14 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has cores.
 
     A large input already arrives in many splits and is left alone; a small one that sits
-    in a single file would otherwise be parsed by one task.
+    in a single file would otherwise be parsed by one task.  Rows are placed by a hash of
+    their content, which needs no sort and sends a row to the same place on a retry.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*df.columns))
     return df
 
 
