@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from panelkpi.config import BROADCAST_MAX_ROWS
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_limit(spark, default: int = BROADCAST_MAX_ROWS) -> int:
+    """Row limit for checked broadcasts: ``spark.panelkpi.broadcastMaxRows`` or the default."""
+    return int(spark.conf.get("spark.panelkpi.broadcastMaxRows", None) or default)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a dimension side for broadcast only after counting it.
 
-    Above ``max_rows`` the side is returned as is, so the planner uses a shuffle join
+    Above the limit the side is returned as is, so the planner uses a shuffle join
     (with adaptive skew splitting) instead of shipping a table that grows with the data.
     """
+    limit = broadcast_limit(df.sparkSession) if max_rows is None else max_rows
     n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= limit else df
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:

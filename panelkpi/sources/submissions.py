@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkpi.config import BROADCAST_MAX_ROWS, CLEAN_NAMES, LABEL_HEADERS, PUBLISHED_HEADERS
+from panelkpi.config import CLEAN_NAMES, LABEL_HEADERS, PUBLISHED_HEADERS
 from panelkpi.functions.text import null_if_token, trim_white_space
 from panelkpi.functions.cache import cache_per_context
-from panelkpi.operators.joins import broadcast_if_small
+from panelkpi.operators.joins import broadcast_if_small, broadcast_limit
 
 
 class MissingLabelHeaderError(ValueError):
@@ -104,7 +104,7 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def bind_cells(
-    lines: DataFrame, layout: DataFrame, files: int | None = None, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    lines: DataFrame, layout: DataFrame, files: int | None = None, broadcast_max_rows: int | None = None
 ) -> DataFrame:
     """Name each line's cells by its file's header: ``source_file`` plus the 22 clean columns, all text.
 
@@ -116,7 +116,8 @@ def bind_cells(
     if files is None:
         side = broadcast_if_small(layout, broadcast_max_rows)
     else:
-        side = F.broadcast(layout) if files <= broadcast_max_rows else layout
+        limit = broadcast_limit(lines.sparkSession) if broadcast_max_rows is None else broadcast_max_rows
+        side = F.broadcast(layout) if files <= limit else layout
     joined = spread_scan(lines).join(side, "source_file", "inner")
     return joined.select("source_file", *_named_cells(lines.sparkSession.sparkContext))
 
