@@ -64,7 +64,7 @@ def _sum_as_zero(cols: tuple[str, ...]) -> Column:
     return total
 
 
-def typed_rows(raw: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
+def typed_rows(raw: DataFrame, max_rate: float = MAX_RATE, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Type, date, normalise and derive every raw row, and classify it.
 
     Output: any non-clean columns of ``raw`` (such as ``source_file``), the panel columns,
@@ -73,11 +73,13 @@ def typed_rows(raw: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
     numbers become null; totals count nulls as 0; null 12-hour waits become 0.
 
     Parsing happens in one projection and deriving in the next, so each cell is parsed
-    once however many derived columns use it.
+    once however many derived columns use it.  ``keep_raw`` names raw columns to carry
+    along unchanged as ``raw_<name>``, for the quarantine.
     """
-    passthrough = [c for c in raw.columns if c not in CLEAN_NAMES]
+    kept_text = [F.col(c).alias(f"raw_{c}") for c in keep_raw]
+    passthrough = [c for c in raw.columns if c not in CLEAN_NAMES] + [f"raw_{c}" for c in keep_raw]
     context = raw.sparkSession.sparkContext
-    typed = raw.select(*passthrough, *_parsed_columns(context))
+    typed = raw.select(*[c for c in raw.columns if c not in CLEAN_NAMES], *kept_text, *_parsed_columns(context))
     derived = typed.select(*passthrough, *_derived_columns(context))
     return derived.select(
         *passthrough, *PANEL_COLUMNS, _reason(F.col("_total"), F.col("date"), F.col("type1_4hr_pct"), max_rate).alias("reason")
@@ -124,6 +126,16 @@ def panel_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNull())
 
 
+QUARANTINE_TEXT = ("org_code", "org_name", "att_type1", "over4hr_type1")
+
+
+def quarantine_from_typed(rows: DataFrame) -> DataFrame:
+    """The quarantine from rows typed with ``keep_raw=QUARANTINE_TEXT``: raw text and reason."""
+    return rows.where(F.col("reason").isNotNull()).select(
+        "source_file", "period", *[F.col(f"raw_{c}").alias(c) for c in QUARANTINE_TEXT], "reason"
+    )
+
+
 def rejected_rows(raw: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
     """Quarantine: every raw row the panel removes, as raw text, with its reason."""
     return raw.select(

@@ -59,18 +59,26 @@ def _ingest_check_specs(min_att: int, low: float, high: float) -> list[tuple[str
     return specs
 
 
-def check_counts(
-    dated: DataFrame,
+def check_aggregates(
     min_att: int = CHECK_MIN_ATTENDANCES,
     low: float = LOW_RATE,
     high: float = MAX_RATE,
+    where: Column | None = None,
+) -> list[Column]:
+    """Aggregates ``rows`` and ``c0``.. of the ingest checks, counting only rows where ``where`` holds."""
+    specs = _ingest_check_specs(min_att, low, high)
+    scope = F.lit(True) if where is None else where
+    return [
+        F.count_if(scope).alias("rows"),
+        *[F.count_if(scope & pred).alias(f"c{i}") for i, (_, _, pred) in enumerate(specs)],
+    ]
+
+
+def unfold_checks(
+    counts: DataFrame, min_att: int = CHECK_MIN_ATTENDANCES, low: float = LOW_RATE, high: float = MAX_RATE
 ) -> DataFrame:
-    """The thirteen ingest checks with their print order: ``ordinal, check, column, n, pct``."""
+    """One row per check from the one-row counts: ``ordinal, check, column, n, pct``."""
     specs = _ingest_check_specs(min_att, low, high)
-    counts = dated.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(pred).alias(f"c{i}") for i, (_, _, pred) in enumerate(specs)],
-    )
     items = [
         F.struct(
             F.lit(i + 1).alias("ordinal"),
@@ -86,6 +94,16 @@ def check_counts(
     return explode_structs(counts, items)
 
 
+def check_counts(
+    dated: DataFrame,
+    min_att: int = CHECK_MIN_ATTENDANCES,
+    low: float = LOW_RATE,
+    high: float = MAX_RATE,
+) -> DataFrame:
+    """The ingest checks with their print order: ``ordinal, check, column, n, pct``."""
+    return unfold_checks(dated.agg(*check_aggregates(min_att, low, high)), min_att, low, high)
+
+
 def quality_checks(dated: DataFrame, **thresholds) -> DataFrame:
     """Ingest checks on the derived panel before the over-100 removal: ``check, column, n, pct``."""
     return check_counts(dated, **thresholds).drop("ordinal")
@@ -100,14 +118,19 @@ def quality_summary(checks_with_order: DataFrame) -> DataFrame:
     )
 
 
-def zero_breach_months(dated: DataFrame, min_att: int = CHECK_MIN_ATTENDANCES) -> DataFrame:
-    """Suspected non-submissions: count, their Type 1 volume and their month labels in date order."""
-    hit = _zero_breach(min_att)
-    return dated.agg(
+def zero_breach_aggregates(min_att: int = CHECK_MIN_ATTENDANCES, where: Column | None = None) -> list[Column]:
+    """Aggregates ``n, attendances, months`` of suspected non-submissions among rows where ``where`` holds."""
+    hit = _zero_breach(min_att) if where is None else (where & _zero_breach(min_att))
+    return [
         F.count_if(hit).alias("n"),
         F.coalesce(F.sum(F.when(hit, F.col("att_type1"))), F.lit(0).cast("bigint")).alias("attendances"),
         F.transform(F.array_sort(F.collect_set(F.when(hit, F.col("date")))), month_label).alias("months"),
-    )
+    ]
+
+
+def zero_breach_months(dated: DataFrame, min_att: int = CHECK_MIN_ATTENDANCES) -> DataFrame:
+    """Suspected non-submissions: count, their Type 1 volume and their month labels in date order."""
+    return dated.agg(*zero_breach_aggregates(min_att))
 
 
 def renamed_code_groups(panel: DataFrame) -> DataFrame:

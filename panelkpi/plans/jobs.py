@@ -10,8 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from panelkpi.config import FOCUS_CODE, PANEL_COLUMNS
 from panelkpi.operators import focus as fo
@@ -20,11 +21,21 @@ from panelkpi.operators import providers as pr
 from panelkpi.operators import quality as qa
 from panelkpi.operators import regions as rg
 from panelkpi.operators import series as se
-from panelkpi.operators.clean import dated_rows, panel_rows, rejected_rows
+from panelkpi.operators.clean import QUARANTINE_TEXT, RATE_OVER_100, panel_rows, quarantine_from_typed, typed_rows
 from panelkpi.plans.load import load
 from panelkpi.session import output_dir
 from panelkpi.sources import store
 
+CHECK_KEYS = ("rows",) + tuple(f"c{i}" for i in range(len(qa.MISSING_COLUMNS) + len(qa.NEGATIVE_COLUMNS) + 5))
+CHECK_COUNT_SCHEMA = StructType([StructField(k, LongType()) for k in CHECK_KEYS])
+ZERO_BREACH_SCHEMA = StructType(
+    [
+        StructField("n", LongType()),
+        StructField("attendances", LongType()),
+        StructField("months", ArrayType(StringType())),
+    ]
+)
+
 SUMMARY_SCHEMA = StructType(
     [StructField("output", StringType()), StructField("rows", LongType()), StructField("path", StringType())]
 )
@@ -52,20 +63,35 @@ def ingest_and_publish(spark: SparkSession, folder: str, out: str, focus_code: s
     """Read every submission, clean, derive and check it, and publish the store tables.
 
     Writes ``panel`` (partitioned by month), ``national``, ``focus``, ``rejected``, the clean
-    panel as CSV, and the load profile and quality findings as small tables.
+    panel as CSV, and the load profile and quality findings as small tables.  The lines are
+    read and typed once: the check counts are observed while the panel is written, and the
+    quarantine and load profile come from the same persisted rows.
     """
     ld = load(spark, folder)
-    rows = ld.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = typed_rows(ld.raw, keep_raw=QUARANTINE_TEXT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_panel(panel_rows(rows).select(*PANEL_COLUMNS), out)
+        dated = F.col("reason").isNull() | (F.col("reason") == F.lit(RATE_OVER_100))
+        observation = Observation("ingest_checks")
+        observed = rows.observe(
+            observation,
+            *qa.check_aggregates(where=dated),
+            *qa.zero_breach_aggregates(where=dated),
+        )
+        store.write_panel(panel_rows(observed).select(*PANEL_COLUMNS), out)
+        metrics = observation.get
+        store.write_table(quarantine_from_typed(rows), out, "rejected")
         store.write_table(qa.load_profile(rows), out, "load_profile")
-        checks = qa.check_counts(dated_rows(rows).select(*PANEL_COLUMNS))
-        store.write_table(checks.drop("ordinal"), out, "quality_checks")
-        store.write_table(qa.quality_summary(checks), out, "quality_summary")
-        store.write_table(qa.zero_breach_months(dated_rows(rows)), out, "zero_breach_months")
-        store.write_table(rejected_rows(ld.raw), out, "rejected")
     finally:
         rows.unpersist()
+    counts = spark.createDataFrame([tuple(metrics[k] for k in CHECK_KEYS)], CHECK_COUNT_SCHEMA)
+    checks = qa.unfold_checks(counts)
+    store.write_table(checks.drop("ordinal"), out, "quality_checks")
+    store.write_table(qa.quality_summary(checks), out, "quality_summary")
+    store.write_table(
+        spark.createDataFrame([(metrics["n"], metrics["attendances"], metrics["months"])], ZERO_BREACH_SCHEMA),
+        out,
+        "zero_breach_months",
+    )
     panel = store.scan_panel(spark, out)
     store.write_table(na.national_monthly(panel), out, store.NATIONAL_TABLE)
     store.write_table(fo.focus_rows(panel, focus_code), out, store.FOCUS_TABLE)

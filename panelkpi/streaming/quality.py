@@ -7,42 +7,16 @@ over-100 removal); each micro-batch rewrites the thirteen-or-so check rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkpi.config import CHECK_MIN_ATTENDANCES, LOW_RATE, MAX_RATE
 from panelkpi.operators.clean import dated_rows
-from panelkpi.operators.combine import explode_structs, share_pct
-from panelkpi.operators.quality import _ingest_check_specs
+from panelkpi.operators.quality import check_aggregates, unfold_checks
 from panelkpi.streaming.common import classified_stream, run
 
 
 def check_totals(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Streaming one-row totals: rows seen and each check's count."""
-    dated = dated_rows(classified_stream(lines, files))
-    specs = _ingest_check_specs(CHECK_MIN_ATTENDANCES, LOW_RATE, MAX_RATE)
-    return dated.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(pred).alias(f"c{i}") for i, (_, _, pred) in enumerate(specs)]
-    )
-
-
-def unfold_checks(totals: DataFrame) -> DataFrame:
-    """One row per check from the one-row totals: ``check, column, n, pct``."""
-    specs = _ingest_check_specs(CHECK_MIN_ATTENDANCES, LOW_RATE, MAX_RATE)
-    return explode_structs(
-        totals,
-        [
-            F.struct(
-                F.lit(check).alias("check"),
-                F.lit(column).alias("column"),
-                F.col(f"c{i}").alias("n"),
-                (share_pct(F.col(f"c{i}"), F.col("rows")) if check == "missing" else F.lit(None).cast("double")).alias(
-                    "pct"
-                ),
-            )
-            for i, (check, column, _) in enumerate(specs)
-        ],
-    )
+    return dated_rows(classified_stream(lines, files)).agg(*check_aggregates())
 
 
 def start_quality_counts(
@@ -51,6 +25,6 @@ def start_quality_counts(
     """Start the stream; the table at ``output`` always holds the counts so far."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        unfold_checks(batch).write.mode("overwrite").parquet(output)
+        unfold_checks(batch).drop("ordinal").write.mode("overwrite").parquet(output)
 
     return run(check_totals(lines, files), checkpoint, write, "complete", available_now)

@@ -29,6 +29,17 @@ def test_publish_writes_all_tables(spark, sf0001, published):
     assert csv_rows == ld.panel.count()
 
 
+def test_published_findings_equal_the_queries(spark, sf0001, published):
+    from panelkpi.plans import queries
+
+    for name in ("quality_checks", "quality_summary", "zero_breach_months", "load_profile", "rejected_rows"):
+        table = "rejected" if name == "rejected_rows" else name
+        got = store.scan_table(spark, published, table)
+        want = getattr(queries, name)(spark, sf0001)
+        assert got.columns == want.columns, name
+        assert _sorted(got) == _sorted(want), name
+
+
 def test_rerun_replaces(spark, sf0001, published):
     before = store.scan_panel(spark, published).count()
     jobs.ingest_and_publish(spark, sf0001, published)
