@@ -31,6 +31,19 @@ class Submissions:
     lines: DataFrame
 
 
+def stack_submissions(*loads: Submissions) -> Submissions:
+    """Several loads as one: files and lines stacked by column name, duplicates kept.
+
+    A column that one load lacks is null in its rows, so loads from different sources
+    (stored tables, a CSV folder) combine.
+    """
+    files, lines = loads[0].files, loads[0].lines
+    for more in loads[1:]:
+        files = files.unionByName(more.files, allowMissingColumns=True)
+        lines = lines.unionByName(more.lines, allowMissingColumns=True)
+    return Submissions(files=files, lines=lines)
+
+
 def read_submissions(spark: SparkSession, folder: str) -> Submissions:
     """Read ``submission_files`` and ``submission_lines`` from a folder of Parquet tables."""
     root = folder.rstrip("/")

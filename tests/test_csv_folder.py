@@ -36,3 +36,14 @@ def test_reads_each_file_with_its_own_header(spark, tmp_path):
     assert (may.att_type1, may.emerg_adm_other, may.emerg_adm_other2) == ("16", "0", None)
     panel = panel_rows(typed_rows(raw_submissions(subs)))
     assert sorted(r.org_code for r in panel.collect()) == ["AAA", "AAA", "BBB"]
+
+
+def test_csv_folder_and_stored_tables_stack(spark, tmp_path, sf0001):
+    from panelkpi.sources.submissions import read_submissions, stack_submissions
+
+    header = list(PUBLISHED_HEADERS)
+    # A made-up extra delivery.
+    _write(tmp_path / "ae_extra.csv", header, [["X-APRIL-2023", "ZZZ", "north", "Extra"] + ["5"] * 18])
+    stored = read_submissions(spark, sf0001)
+    both = stack_submissions(stored, read_csv_folder(spark, str(tmp_path)))
+    assert raw_submissions(both).count() == raw_submissions(stored).count() + 1
