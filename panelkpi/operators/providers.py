@@ -24,6 +24,8 @@ from panelkpi.operators.ranking import global_row_number
 
 def _rate():
     return F.col("type1_4hr_pct")
+
+
 ELIGIBLE_COLUMNS = ("org_code", "org_name", "parent_org", "date", "att_type1", "over4hr_type1", "type1_4hr_pct")
 
 

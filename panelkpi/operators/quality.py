@@ -14,15 +14,15 @@ from pyspark.sql.window import Window
 
 from panelkpi.config import (
     CHECK_MIN_ATTENDANCES,
-    PUBLISHED_HEADERS,
     LOW_RATE,
     MAX_RATE,
     MEASURE_COLUMNS,
+    PUBLISHED_HEADERS,
     RECONCILE_TOLERANCE,
 )
 from panelkpi.functions.dates import month_label, parse_period
 from panelkpi.functions.numbers import parse_whole_number, rate_tenths_even, round_mean_hundredths, tenths
-from panelkpi.operators.clean import TOTAL_ROW, UNDATED, RATE_OVER_100, is_total_row
+from panelkpi.operators.clean import RATE_OVER_100, TOTAL_ROW, UNDATED, is_total_row
 from panelkpi.operators.combine import combine_one_row, explode_structs, share_pct
 from panelkpi.operators.joins import bounded_broadcast
 from panelkpi.sources.submissions import trimmed_header
@@ -38,6 +38,8 @@ class ReconciliationError(AssertionError):
 
 def _rate():
     return F.col("type1_4hr_pct")
+
+
 MISSING_COLUMNS = ("total_attendances", "total_over4hr", "type1_4hr_pct", "total_emerg_adm")
 NEGATIVE_COLUMNS = ("total_attendances", "total_over4hr", "total_emerg_adm")
 

@@ -56,3 +56,24 @@ def approx_providers_per_region(rows: DataFrame, rsd: float = APPROX_DISTINCT_RS
         F.count(F.lit(1)).alias("exact_rows"),
         F.approx_count_distinct("org_code", rsd).cast("bigint").alias("approx_trusts"),
     )
+
+
+def regional_long_waits(panel: DataFrame) -> DataFrame:
+    """Per real region and month: 12-hour waits, the national total that month, and the region's share.
+
+    All panel rows count (waits do not depend on a Type 1 rate); null regions and any
+    containing `TOTAL` drop out of the regional rows but not of the national total.
+    """
+    national = panel.groupBy("date").agg(F.sum("wait_12hr_plus_dta").alias("national_waits"))
+    real = panel.where(F.col("parent_org").isNotNull() & ~F.upper(F.col("parent_org")).contains("TOTAL"))
+    regional = real.groupBy(F.col("parent_org").alias("region"), "date").agg(F.sum("wait_12hr_plus_dta").alias("waits"))
+    # One row per month on the national side: bounded by the calendar.
+    return regional.join(F.broadcast(national), "date", "inner").select(
+        "region",
+        "date",
+        "waits",
+        "national_waits",
+        (F.try_divide(F.col("waits").cast("double"), F.col("national_waits").cast("double")) * F.lit(100.0)).alias(
+            "share_pct"
+        ),
+    )

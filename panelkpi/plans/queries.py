@@ -9,7 +9,6 @@ output location and return what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelkpi.config import FOCUS_CODE
 from panelkpi.operators import focus as fo
@@ -373,3 +372,7 @@ def provider_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return pr.provider_year_change(pr.eligible_months(load(spark, folder).panel))
+
+
+def regional_long_waits(spark: SparkSession, folder: str) -> DataFrame:
+    return rg.regional_long_waits(load(spark, folder).panel)
