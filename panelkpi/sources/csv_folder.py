@@ -59,6 +59,13 @@ def read_csv_folder(
     published = F.array(*[F.lit(h) for h in PUBLISHED_HEADERS])
     matches = F.size(F.filter(F.col("cells"), lambda c: F.array_contains(published, trim_white_space(c))))
     tagged = parsed.withColumn("_is_header", matches >= HEADER_MATCHES)
-    files = tagged.where("_is_header").select("source_file", "received_at", F.col("cells").alias("header"))
+    files = tagged.where("_is_header").select(
+        "source_file",
+        "received_at",
+        # A byte-order mark before the first header cell is part of the file encoding, not the name.
+        F.transform(F.col("cells"), lambda c, i: F.when(i == 0, F.regexp_replace(c, "^\uFEFF", "")).otherwise(c)).alias(
+            "header"
+        ),
+    )
     lines = tagged.where(~F.col("_is_header")).select("source_file", "cells")
     return Submissions(files=files, lines=lines)

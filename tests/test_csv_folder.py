@@ -47,3 +47,15 @@ def test_csv_folder_and_stored_tables_stack(spark, tmp_path, sf0001):
     stored = read_submissions(spark, sf0001)
     both = stack_submissions(stored, read_csv_folder(spark, str(tmp_path)))
     assert raw_submissions(both).count() == raw_submissions(stored).count() + 1
+
+
+def test_byte_order_mark_before_the_header(spark, tmp_path):
+    header = list(PUBLISHED_HEADERS)
+    with open(tmp_path / "ae_bom.csv", "w", newline="", encoding="utf-8-sig") as fh:
+        w = csv.writer(fh)
+        w.writerow(header)
+        # A made-up line.
+        w.writerow(["X-JUNE-2023", "QQQ", "north", "Bom site"] + ["3"] * 18)
+    subs = read_csv_folder(spark, str(tmp_path))
+    assert subs.files.first().header[0] == "Period"
+    assert raw_submissions(subs).first().period == "X-JUNE-2023"
