@@ -133,7 +133,8 @@ def upsert_into_store(incoming: DataFrame, path: str) -> DataFrame:
     checkpoint_dir(spark)
     merged = merge_latest_files(stored, rows).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)

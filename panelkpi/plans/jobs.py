@@ -72,12 +72,12 @@ def ingest_and_publish(spark: SparkSession, folder: str, out: str, focus_code: s
     try:
         dated = F.col("reason").isNull() | (F.col("reason") == F.lit(RATE_OVER_100))
         observation = Observation("ingest_checks")
-        observed = rows.observe(
-            observation,
-            *qa.check_aggregates(where=dated),
-            *qa.zero_breach_aggregates(where=dated),
+        # Observed after the rebalance exchange, so the counts are taken in the final stage,
+        # where each task's contribution is applied exactly once even if tasks are retried.
+        observed = store.rebalance_by(rows, "date").observe(
+            observation, *qa.check_aggregates(where=dated), *qa.zero_breach_aggregates(where=dated)
         )
-        store.write_panel(panel_rows(observed).select(*PANEL_COLUMNS), out)
+        store.write_panel(panel_rows(observed).select(*PANEL_COLUMNS), out, rebalance=False)
         metrics = observation.get
         store.write_table(quarantine_from_typed(rows), out, "rejected")
         store.write_table(qa.load_profile(rows), out, "load_profile")

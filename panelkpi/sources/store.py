@@ -47,9 +47,23 @@ def scan_table(spark: SparkSession, store: str, name: str, columns: Sequence[str
     return df.select(*columns) if columns else df
 
 
-def write_panel(panel: DataFrame, store: str) -> str:
-    """Store the panel partitioned by month, so month filters prune files."""
-    return write_table(panel, store, PANEL_TABLE, partition_by=("date",))
+def rebalance_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by ``cols`` for a partitioned write, in evenly sized tasks.
+
+    Without it every scan task would write a small file for every month it holds.  The
+    rebalance hint lets adaptive execution size the output files and split a month that
+    holds a large share of the rows.
+    """
+    return df.hint("rebalance", *cols)
+
+
+def write_panel(panel: DataFrame, store: str, rebalance: bool = True) -> str:
+    """Store the panel partitioned by month, so month filters prune files.
+
+    Pass ``rebalance=False`` when the rows were already rebalanced by month.
+    """
+    rows = rebalance_by(panel, "date") if rebalance else panel
+    return write_table(rows, store, PANEL_TABLE, partition_by=("date",))
 
 
 def scan_panel(spark: SparkSession, store: str, columns: Sequence[str] | None = None) -> DataFrame:
