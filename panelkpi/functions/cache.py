@@ -15,12 +15,19 @@ T = TypeVar("T")
 
 
 def cache_per_context(build: Callable[[], T]) -> Callable[..., T]:
-    """Call ``build`` once per Spark context (passed as the only argument) and keep the result."""
+    """Call ``build`` once per Spark session's JVM context and keep the result.
+
+    The argument is a SparkSession.  A session without a JVM context of its own (a remote
+    client) gets a fresh build each time.
+    """
     built: dict[int, T] = {}
 
     @functools.wraps(build)
-    def get(context) -> T:
-        key = id(context._jsc)
+    def get(spark) -> T:
+        try:
+            key = id(spark.sparkContext._jsc)
+        except Exception:
+            return build()
         if key not in built:
             built[key] = build()
         return built[key]

@@ -78,9 +78,9 @@ def typed_rows(raw: DataFrame, max_rate: float = MAX_RATE, keep_raw: tuple[str,
     """
     kept_text = [F.col(c).alias(f"raw_{c}") for c in keep_raw]
     passthrough = [c for c in raw.columns if c not in CLEAN_NAMES] + [f"raw_{c}" for c in keep_raw]
-    context = raw.sparkSession.sparkContext
-    typed = raw.select(*[c for c in raw.columns if c not in CLEAN_NAMES], *kept_text, *_parsed_columns(context))
-    derived = typed.select(*passthrough, *_derived_columns(context))
+    spark = raw.sparkSession
+    typed = raw.select(*[c for c in raw.columns if c not in CLEAN_NAMES], *kept_text, *_parsed_columns(spark))
+    derived = typed.select(*passthrough, *_derived_columns(spark))
     return derived.select(
         *passthrough, *PANEL_COLUMNS, _reason(F.col("_total"), F.col("date"), F.col("type1_4hr_pct"), max_rate).alias("reason")
     )

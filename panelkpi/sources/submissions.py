@@ -110,8 +110,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores, F.xxhash64(*df.columns))
     return df
 
@@ -132,7 +136,7 @@ def bind_cells(
         limit = broadcast_limit(lines.sparkSession) if broadcast_max_rows is None else broadcast_max_rows
         side = F.broadcast(layout) if files <= limit else layout
     joined = spread_scan(lines).join(side, "source_file", "inner")
-    return joined.select("source_file", *_named_cells(lines.sparkSession.sparkContext))
+    return joined.select("source_file", *_named_cells(lines.sparkSession))
 
 
 @cache_per_context
