@@ -16,6 +16,7 @@ from panelkpi.config import APPROX_DISTINCT_RSD, CHECK_MIN_ATTENDANCES, FY_CUTOV
 from panelkpi.functions.dates import financial_year, month_label, short_month_label
 from panelkpi.functions.numbers import half_away_ratio, millions_2dp, rate_tenths_even, round_mean_tenths, tenths
 
+
 def _zero():
     return F.lit(0).cast("bigint")
 

@@ -22,6 +22,7 @@ from panelkpi.operators.joins import bounded_broadcast
 from panelkpi.operators.quality import better_than, provider_rate_sums
 from panelkpi.operators.ranking import global_row_number
 
+
 def _rate():
     return F.col("type1_4hr_pct")
 
@@ -90,6 +91,11 @@ def latest_names(panel: DataFrame) -> DataFrame:
     return pick.select("org_code", F.col("m.n").alias("org_name"))
 
 
+def _rank_order():
+    """Ranking order: exact mean rate descending, then code, the null code last."""
+    return [F.desc(F.col("sum_tenths") / F.col("months")), F.asc_nulls_last("org_code")]
+
+
 def _with_latest_name(means: DataFrame, names: DataFrame) -> DataFrame:
     n = names.withColumnRenamed("org_code", "_code")
     return means.join(n, means["org_code"].eqNullSafe(n["_code"]), "left").drop("_code")
@@ -98,11 +104,7 @@ def _with_latest_name(means: DataFrame, names: DataFrame) -> DataFrame:
 def provider_ranking(panel: DataFrame) -> DataFrame:
     """Every provider with a rate, ranked 1..n by exact mean rate (desc), ties by code, null code last."""
     named = _with_latest_name(_means(panel), latest_names(panel))
-    ranked = global_row_number(
-        named,
-        [F.desc(F.col("sum_tenths") / F.col("months")), F.asc_nulls_last("org_code")],
-        "rank",
-    )
+    ranked = global_row_number(named, _rank_order(), "rank")
     return ranked.select("rank", "org_code", "org_name", "mean_4hr", "mean_att", "months")
 
 
@@ -112,13 +114,9 @@ def ranking_top(panel: DataFrame, k: int = TOP_K, width: int = NAME_WIDTH) -> Da
     Taken as a top-k of the means, so only ``k`` rows are ever ranked or named.
     """
     means = _means(panel)
-    top = means.orderBy(F.desc(F.col("sum_tenths") / F.col("months")), F.asc_nulls_last("org_code")).limit(k)
-    top = top.withColumn(
-        "rank",
-        F.row_number()
-        .over(Window.orderBy(F.desc(F.col("sum_tenths") / F.col("months")), F.asc_nulls_last("org_code")))
-        .cast("int"),
-    )
+    top = means.orderBy(*_rank_order()).limit(k)
+    # At most k rows, so one ordered window is cheap.
+    top = top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
     named = _with_latest_name(bounded_broadcast(top), latest_names(panel))
     return named.select(
         "rank",

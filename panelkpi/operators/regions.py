@@ -11,6 +11,7 @@ from panelkpi.config import APPROX_DISTINCT_RSD, FY_CUTOVER
 from panelkpi.functions.dates import financial_year
 from panelkpi.functions.numbers import millions_2dp, round_mean_tenths, tenths
 
+
 def _rate():
     return F.col("type1_4hr_pct")
 

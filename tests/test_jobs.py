@@ -81,3 +81,14 @@ def test_single_csv_export_round_trips(spark, sf0001, tmp_path):
     assert lines[0] == ",".join(national.columns) and len(lines) == national.count() + 1
     labelled = store.export_single_csv(na.labelled_months(national), str(tmp_path / "labelled"), ["sort_order"])
     assert [r.sort_order for r in labelled.collect()] == list(range(1, national.count() + 1))
+
+
+def test_command_line_run(spark, sf0001, tmp_path, capsys):
+    from panelkpi.__main__ import main
+
+    code = main(["--input", sf0001, "--store", str(tmp_path / "run")])
+    out = capsys.readouterr().out.splitlines()
+    assert [line.split(":")[0] for line in out] == [
+        "ingest_and_publish", "sql_reports", "audit_and_reconcile", "chart_data_refresh"
+    ]
+    assert code == (0 if all(": ok" in line for line in out) else 1)
