@@ -202,3 +202,23 @@ def approx_providers_per_month(panel: DataFrame, rsd: float = APPROX_DISTINCT_RS
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("org_code", rsd).cast("bigint").alias("approx_providers"),
     )
+
+
+def national_rolling_rate(national: DataFrame, months: int = 12) -> DataFrame:
+    """Per month: the pooled Type 1 rate over the latest ``months`` calendar months up to it.
+
+    The window is calendar months (a missing month leaves a gap, it does not stretch the
+    window); ``months_in_window`` says how many months fed it.  One row per month, so the
+    ordered window over the whole table is bounded.
+    """
+    month_index = F.year("date") * 12 + F.month("date")
+    window = Window.orderBy(month_index).rangeBetween(-(months - 1), 0)
+    a = F.sum("type1_att").over(window)
+    b = F.sum("type1_over4hr").over(window)
+    return national.select(
+        "date",
+        F.count(F.lit(1)).over(window).alias("months_in_window"),
+        a.alias("window_type1_att"),
+        b.alias("window_type1_over4hr"),
+        rate_tenths_even(a, b).alias("rolling_4hr_pct"),
+    ).orderBy("date")

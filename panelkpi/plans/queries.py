@@ -376,3 +376,7 @@ def provider_year_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_long_waits(spark: SparkSession, folder: str) -> DataFrame:
     return rg.regional_long_waits(load(spark, folder).panel)
+
+
+def national_rolling_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return na.national_rolling_rate(load(spark, folder).national)

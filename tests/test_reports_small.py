@@ -76,3 +76,19 @@ def test_arrival_lag_flags(spark):
     assert got["mar_late.csv"].lag_days == 70 and got["mar_late.csv"].arrived_after_later_month
     assert got["apr_rev.csv"].revised and got["apr_rev.csv"].arrived_after_later_month
     assert got["apr_rev.csv"].month == dt.date(2023, 4, 1)
+
+
+def test_rolling_rate_uses_calendar_months(spark):
+    from panelkpi.operators import national as na
+
+    nat = spark.createDataFrame(
+        [(dt.date(2023, 4, 1), 1000, 100), (dt.date(2023, 5, 1), 1000, 300), (dt.date(2023, 7, 1), 2000, 0),
+         (dt.date(2024, 1, 1), 500, 500)],
+        "date date, type1_att bigint, type1_over4hr bigint",
+    )
+    got = {r.date: r for r in na.national_rolling_rate(nat, months=3).collect()}
+    assert (got[dt.date(2023, 4, 1)].months_in_window, got[dt.date(2023, 4, 1)].rolling_4hr_pct) == (1, 90.0)
+    assert (got[dt.date(2023, 5, 1)].months_in_window, got[dt.date(2023, 5, 1)].rolling_4hr_pct) == (2, 80.0)
+    july = got[dt.date(2023, 7, 1)]
+    assert (july.months_in_window, july.window_type1_att, july.rolling_4hr_pct) == (2, 3000, 90.0)
+    assert (got[dt.date(2024, 1, 1)].months_in_window, got[dt.date(2024, 1, 1)].rolling_4hr_pct) == (1, 0.0)
