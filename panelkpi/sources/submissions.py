@@ -105,8 +105,9 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has cores.
 
     A large input already arrives in many splits and is left alone; a small one that sits
-    in a single file would otherwise be parsed by one task.  Rows are placed by a hash of
-    their content, which needs no sort and sends a row to the same place on a retry.
+    in a single file would otherwise be parsed by one task.  Rows are dealt round-robin, so
+    even a large group of identical copied lines is spread evenly (a content hash would send
+    all copies to one task); Spark sorts each split first, so a retry deals the same way.
     """
     if df.isStreaming:
         return df
@@ -116,7 +117,7 @@ def spread_scan(df: DataFrame) -> DataFrame:
     except Exception:
         return df
     if partitions < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores)
     return df
 
 
