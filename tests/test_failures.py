@@ -15,6 +15,7 @@ EXP = StructType([StructField("metric", StringType()), StructField("expected", D
 
 
 def test_reconciliation_reports_all_and_names_every_mismatch(spark):
+    # Made-up figures.
     actual = spark.createDataFrame([("rows", 100.0), ("providers", 10.0), ("nat_4hr", 58.82)], FIG)
     expected = spark.createDataFrame(
         [("rows", 100.0), ("providers", 11.0), ("nat_4hr", 58.8200000001), ("focus_att", 9120.0), ("zero", 0.0)], EXP

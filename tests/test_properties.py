@@ -20,6 +20,7 @@ def _sorted(df):
 
 def test_header_order_does_not_matter(spark):
     header = published_header()
+    # A made-up provider line.
     cells = ["EDSUB-APRIL-2023", "T00001", "north", "Alpha"] + [str(i * 10) for i in range(18)]
     order = list(range(4)) + random.Random(7).sample(range(4, 22), 18)
     shuffled_header = [("  " + header[i]) if i % 5 == 0 else header[i] for i in order]
@@ -37,6 +38,7 @@ def test_header_order_does_not_matter(spark):
 
 def test_missing_column_and_ragged_line_are_null(spark):
     header = published_header()[:-1] + ["Attendances over 12hrs from arrival"]
+    # A made-up ragged line.
     files, lines = submission_frames(
         spark,
         [("c.csv", dt.datetime(2024, 11, 8), header)],
