@@ -129,3 +129,25 @@ def test_eligibility_floor_is_inclusive(edge):
     eligible = {(r.org_code, r.date) for r in pr.eligible_months(panel).collect()}
     assert ("CCC", MAY) in eligible and ("AAA", MAY) in eligible and (None, MAY) not in eligible
     assert pr.eligible_months(panel).where(F.col("org_code") == "BBB").count() == 0
+
+
+def test_steps_one_at_a_time_equal_the_fused_panel(spark, edge):
+    from panelkpi.operators import steps
+
+    raw, rows = edge
+    stepped = (
+        raw.transform(steps.drop_total_rows)
+        .transform(steps.coerce_measures)
+        .transform(steps.parse_periods)
+        .transform(steps.drop_undated)
+        .transform(steps.normalise_labels)
+        .transform(steps.row_totals)
+        .transform(steps.within_target_rate)
+        .transform(steps.fill_missing_waits)
+        .transform(steps.drop_impossible_rates)
+        .select(*PANEL_COLUMNS)
+    )
+    fused = panel_rows(rows).select(*PANEL_COLUMNS)
+    assert sorted(map(tuple, stepped.collect()), key=str) == sorted(map(tuple, fused.collect()), key=str)
+    padded = spark.createDataFrame([(1,)], "` a ` int")
+    assert steps.trim_headers(padded).columns == ["a"]
