@@ -101,6 +101,9 @@ def check_label_headers(layout: DataFrame, bad: int | None = None) -> None:
     raise MissingLabelHeaderError(f"{bad} submission file(s) lack label headers: {detail}")
 
 
+TASKS_PER_CORE = 4
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the session has cores.
 
@@ -117,7 +120,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
     except Exception:
         return df
     if partitions < cores:
-        return df.repartition(cores)
+        # A few tasks per core, so uneven rows and stragglers even out.
+        return df.repartition(cores * TASKS_PER_CORE)
     return df
 
 
