@@ -42,13 +42,27 @@ def with_received_at(panel_with_source: DataFrame, files: DataFrame) -> DataFram
     return panel_with_source.join(arrivals, "source_file", "inner")
 
 
-def latest_file_rows(rows: DataFrame) -> DataFrame:
-    """Keep, per ``(org_code, date)``, only the rows of the latest file; rows without a code all stay."""
+HOT_SHARE = 1e-5  # a provider-month holding more than this share of all rows is matched map-side
+
+
+def latest_file_rows(rows: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Keep, per ``(org_code, date)``, only the rows of the latest file; rows without a code all stay.
+
+    Winners come from a map-side-combined aggregation.  Provider-months holding more than
+    ``hot_share`` of all rows (at most ``1 / hot_share`` of them, so their winners are a
+    bounded broadcast) are matched in place; the rest join by a shuffle on the key, which
+    then carries no hot key.
+    """
     coded = rows.where(F.col("org_code").isNotNull())
     winners = coded.groupBy("org_code", "date").agg(
-        F.max(F.struct("received_at", "source_file")).alias("_w")
-    ).select("org_code", "date", F.col("_w.source_file").alias("_win"))
-    kept = coded.join(winners, ["org_code", "date"], "inner").where(F.col("source_file") == F.col("_win")).drop("_win")
+        F.max(F.struct("received_at", "source_file")).alias("_w"), F.count(F.lit(1)).alias("_n")
+    ).select("org_code", "date", F.col("_w.source_file").alias("_win"), "_n")
+    threshold = winners.agg(F.sum("_n").alias("t")).select((F.col("t") * F.lit(hot_share)).alias("t")).scalar()
+    hot = F.broadcast(winners.where(F.col("_n") > threshold).select("org_code", "date", "_win"))
+    cold = winners.where(F.col("_n") <= threshold).select("org_code", "date", "_win")
+    hot_rows = coded.join(hot, ["org_code", "date"], "inner")
+    cold_rows = coded.join(hot, ["org_code", "date"], "left_anti").join(cold, ["org_code", "date"], "inner")
+    kept = hot_rows.unionByName(cold_rows).where(F.col("source_file") == F.col("_win")).drop("_win")
     return kept.unionByName(rows.where(F.col("org_code").isNull())).select(*REVISION_COLUMNS)
 
 

@@ -40,3 +40,11 @@ def test_later_file_replaces_a_provider_month(spark, rows):
     )
     assert winners.where("files > 1").count() == 0
     assert kept.where(F.col("org_code").isNull()).count() == rows.where(F.col("org_code").isNull()).count()
+
+
+def test_hot_provider_months_take_the_same_path_result(spark, rows):
+    # A large share forces every key through the shuffle join, a tiny one puts the biggest
+    # provider-months (the shared walk-in code) on the broadcast path.
+    via_shuffle = rv.latest_file_rows(rows, hot_share=1.0)
+    via_broadcast = rv.latest_file_rows(rows, hot_share=0.001)
+    assert _sorted(via_broadcast) == _sorted(via_shuffle) == _sorted(rv.latest_file_rows(rows))
