@@ -106,3 +106,22 @@ def test_half_away_ratio_is_exact(spark, pairs):
 def test_millions(spark):
     df = one_col(spark, [1_955_000, 1_965_000, 5_000, 4_999, -15_000, 0], LongType())
     assert [r[0] for r in df.select(millions_2dp(F.col("v"))).collect()] == [1.96, 1.97, 0.01, 0.0, -0.02, 0.0]
+
+
+def test_financial_year_follows_the_cutover(spark):
+    import datetime as dt
+
+    from panelkpi.functions.dates import fy_labels
+
+    assert fy_labels(dt.date(2025, 4, 1)) == ("2024-25", "2025-26")
+    assert fy_labels(dt.date(2000, 4, 1)) == ("1999-00", "2000-01")
+    df = spark.createDataFrame([(dt.date(2025, 3, 1),), (dt.date(2025, 4, 1),), (None,)], "d date")
+    got = [r[0] for r in df.select(financial_year(F.col("d"), dt.date(2025, 4, 1))).collect()]
+    assert got == ["2024-25", "2025-26", None]
+
+
+def test_gap_to_target_step(spark):
+    from panelkpi.operators.steps import gap_to_target
+
+    df = spark.createDataFrame([(58.5,), (97.0,), (None,)], "rate double")
+    assert [r.gap for r in gap_to_target(df, "rate", 95, "gap").collect()] == [36.5, -2.0, None]
