@@ -2,7 +2,7 @@
 
 A passage counts as repeated if all its bytes lie in strings of ``length`` bytes that also start
 elsewhere.  Instead of all suffixes of the corpus only those at anchors are sorted: in every
-string of ``length`` bytes the 64 bytes with the smallest hash are its anchor, so that equal
+string of ``length`` bytes the 128 bytes with the smallest hash are its anchor, so that equal
 strings have equal anchors at equal places.  Anchors that occur once are dropped.  For the
 others, the suffixes that start there are put in order by deep-shallow sorting; neighbours in
 that order share the longest prefixes, and with what they share before the anchor that tells
@@ -26,7 +26,7 @@ from panelkpi.operators.joins import broadcast_if_small
 from panelkpi.session import checkpoint_dir
 
 LENGTH = 400
-ANCHOR = 64
+ANCHOR = 128
 
 
 def anchors(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -70,32 +70,41 @@ def repeated_extent(before: list[bytes], after: list[bytes], length: int = LENGT
     """How far each occurrence of an anchor is repeated by others: bytes before and after its start.
 
     ``before`` are the bytes before the anchor, last first; ``after`` those from its start on.
-    Going away from an occurrence in the order of ``after``, the common part never grows; the
-    search ends when it is too short even with the longest part that any other one shares before.
+    Both are (0, 0) if no other occurrence shares ``length`` bytes around the anchor.
     """
-    n = len(after)
-    order = deep_shallow_order(after, ANCHOR)
-    shared = [common_prefix(after[a], after[b]) for a, b in zip(order, order[1:])]
-    backward = deep_shallow_order(before)
-    most = [0] * n
-    for a, b in zip(backward, backward[1:]):
-        same = common_prefix(before[a], before[b])
-        most[a], most[b] = max(most[a], same), max(most[b], same)
-    extent = [(0, 0)] * n
+    forward, backward = _neighbours(after, ANCHOR), _neighbours(before, 0)
+    return [(_furthest(i, backward, forward, after, length), _furthest(i, forward, backward, before, length)) for i in range(len(after))]
+
+
+def _neighbours(texts: list[bytes], start: int) -> tuple[list[int], list[int], list[int], list[int]]:
+    """Sorted order, place of each text in it, what neighbours share, and the most each text shares."""
+    order = deep_shallow_order(texts, start)
+    shared = [common_prefix(texts[a], texts[b]) for a, b in zip(order, order[1:])]
+    rank, most = [0] * len(texts), [0] * len(texts)
     for r, i in enumerate(order):
-        low = high = 0
-        for step in (1, -1):
-            common, other = length, r
-            while 0 <= other + step < n and (low < most[i] or common > high):
-                common = min(common, shared[other if step > 0 else other - 1])
-                if common + most[i] < length:
-                    break
-                other += step
-                left = common_prefix(before[i], before[order[other]])
-                if left + common >= length:
-                    low, high = max(low, left), max(high, common)
-        extent[i] = (low, high)
-    return extent
+        rank[i] = r
+        most[i] = max(shared[max(r - 1, 0) : r + 1], default=0)
+    return order, rank, shared, most
+
+
+def _furthest(i: int, side: tuple, other_side: tuple, others: list[bytes], length: int) -> int:
+    """The most that text ``i`` shares on one side with any text that shares ``length`` on both together.
+
+    Going away from it in sorted order, the common part never grows, so the first one counts.
+    """
+    order, rank, shared, _ = side
+    limit, best = length - other_side[3][i], 0
+    for step in (1, -1):
+        at, common = rank[i], length
+        while 0 <= at + step < len(order):
+            common = min(common, shared[at if step > 0 else at - 1])
+            if common < limit or common <= best:
+                break
+            at += step
+            if common + common_prefix(others[i], others[order[at]]) >= length:
+                best = common
+                break
+    return best
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id") -> DataFrame:
@@ -131,7 +140,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, key: str = "doc_id") -
         for (anchor,), rows in sorted_groups(batches, 1):
             rows = list({r[1]: r for r in rows}.values())
             extents = repeated_extent([bytes(r[2]) for r in rows], [bytes(r[3]) for r in rows], length)
-            out += [(anchor, r[1], low, high) for r, (low, high) in zip(rows, extents) if high]
+            out += [(anchor, r[1], low, high) for r, (low, high) in zip(rows, extents) if low + high]
             if len(out) > 5000:
                 yield pd.DataFrame(out, columns=["anchor", "context", "low", "high"])
                 out = []
