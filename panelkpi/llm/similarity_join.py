@@ -9,7 +9,7 @@ ceil(J * (s + t) / (1 + J)) members.
 * Heavy sets are large and would have too many subsets.  They are dealt into parts, one more
   than the members in which two alike sets can differ, so that alike sets have at least one
   part in common.  The inverted lists of the parts are scanned: every set is compared with the
-  list's first and last, and after that only sets that are not yet connected are compared.
+  list's first, last and most copied set, and then only sets not yet connected are compared.
   Lists of parts stay short where lists of single n-grams would not, as a common passage
   fills single n-grams but hardly ever a whole part of two different documents.
 
@@ -168,10 +168,16 @@ def _may_be_alike(a: str, b: str, percent: int) -> Column:
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the similarity exactly."""
-    left, right = (sets.select(F.col("node").alias(side), F.col("members").alias(f"set_{side}")) for side in ("a", "b"))
+    """The pairs (``a``, ``b``) whose sets reach the similarity exactly.
+
+    Each ``a`` takes its set to where the set of ``b`` is, so that only one side of the pairs moves.
+    """
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    wanted = broadcast_if_small(pairs.select(F.col("b").alias("node")).distinct())
+    left = sets.select(F.col("node").alias("a"), F.col("members").alias("set_a")).join(broadcast_if_small(pairs), "a")
+    right = sets.join(wanted, "node", "left_semi").select(F.col("node").alias("b"), F.col("members").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(left, "a").join(right, "b").where(shared * (100 + percent) >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b")
+    return left.join(right, "b").where(shared * (100 + percent) >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b")
 
 
 def link_documents(docs: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id") -> DataFrame:
@@ -190,14 +196,15 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90, key: str
     lists = entries.where("low != high").distinct().checkpoint()
     kind = F.col("tag").bitwiseAND(F.lit(3))
     light = lists.where((kind == ONE_SIZE) | ((kind == TWO_SIZES) & F.col("sizes"))).select(F.col("node").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-    heavy = lists.where(kind == HEAVY)
+    copies = documents.groupBy("node").agg(F.count(F.lit(1)).alias("copies"))
+    heavy = lists.where(kind == HEAVY).join(copies, "node").withColumn("central", F.max(F.struct("copies", "node")).over(one_list)["node"])
 
     # One document of every set that shares a list with another.
     first = documents.join(heavy.select("node").distinct(), "node").groupBy("node").agg(F.min(key).alias("_first")).select("_first")
-    sets = _members(docs.join(broadcast_if_small(first), F.col(key) == F.col("_first"), "left_semi"), words).dropDuplicates(["node"]).checkpoint()
+    sets = _members(docs.join(broadcast_if_small(first), F.col(key) == F.col("_first"), "left_semi"), words).checkpoint()
     sketches = sets.select("node", "sketch", F.size("members").alias("size"))
 
-    ends = heavy.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b").distinct()
+    ends = heavy.select(F.col("node").alias("a"), F.explode(F.array("low", "high", "central")).alias("b")).where("a != b").distinct()
     near = ends.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node")).where(_may_be_alike("x", "y", percent))
     overlap = reduce(Column.__add__, [F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_WORDS)])
     nearest = near.groupBy("a").agg(F.min_by("b", F.struct(overlap, "b")).alias("b"))
