@@ -38,7 +38,8 @@ ALLOWED = (
 )
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-_TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+# One entry more than a window holds, as the next character is counted before the first one leaves.
+_TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
 def character_class(text: str) -> str:
@@ -52,7 +53,7 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     the window by one character changes two terms of the sum.
     """
     window = min(window, len(text))
-    term = _TERM if window <= WINDOW else [0.0] + [n * math.log2(n) for n in range(1, window + 1)]
+    term = _TERM if window <= WINDOW else [0.0] + [n * math.log2(n) for n in range(1, window + 2)]
     counts: dict[str, int] = {}
     total = 0.0
     least = math.inf
