@@ -1,8 +1,9 @@
 """A folder of monthly CSV submissions, read as the same file and line tables.
 
-Each file is parsed by Spark's CSV reader without a header and without typing, into a
-fixed width of text columns; a ragged line simply has fewer cells.  A file's header line
-is the one whose cells name published headers; every other line is data.  The result is
+Each file is parsed by Spark's CSV reader without a header and without typing, into as many
+text columns as the widest line has; a ragged line simply has fewer cells.  A file's header
+line is the one whose cells name published headers; every other line is data.  A repeated
+header counts once; a file without one, or with two different ones, is an error that names it.  The result is
 the ``Submissions`` shape (``files``: source_file, received_at, header; ``lines``:
 source_file, cells), so files with reordered, padded, missing or extra columns are bound
 by name exactly as the stored submission tables are.
@@ -20,16 +21,25 @@ from panelkpi.sources.submissions import Submissions
 
 # A cell text that never occurs, so the reader itself turns no cell text into null.
 _NO_NULL_TOKEN = "\u0000\u0001"
-MAX_COLUMNS = 64
 HEADER_MATCHES = 2
 
 
-def _parsed(spark: SparkSession, folder: str, pattern: str, max_columns: int) -> DataFrame:
-    schema = StructType([StructField(f"c{i}", StringType()) for i in range(max_columns)])
+def _widest(spark: SparkSession, folder: str, pattern: str) -> int:
+    """At least the number of cells of every header line: no line has more cells than commas and one."""
+    lines = spark.read.option("pathGlobFilter", pattern).text(folder)
+    return lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))) + 1)).first()[0] or 1
+
+
+def _parsed(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    width = _widest(spark, folder, pattern)
+    schema = StructType([StructField(f"c{i}", StringType()) for i in range(width)])
     return (
         spark.read.schema(schema)
         .option("header", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("maxColumns", width + 1)
         .option("nullValue", _NO_NULL_TOKEN)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -40,7 +50,7 @@ def _parsed(spark: SparkSession, folder: str, pattern: str, max_columns: int) ->
         .select(
             F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            _present_cells(F.array(*[F.col(f"c{i}") for i in range(max_columns)])).alias("cells"),
+            _present_cells(F.array(*[F.col(f"c{i}") for i in range(width)])).alias("cells"),
         )
     )
 
@@ -51,21 +61,29 @@ def _present_cells(cells):
     return F.transform(F.slice(cells, 1, last), lambda c: F.coalesce(c, F.lit("")))
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, pattern: str = "*.csv", max_columns: int = MAX_COLUMNS
-) -> Submissions:
+def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Submissions:
     """Read every matching CSV file of ``folder`` (not recursive) as submission tables."""
-    parsed = _parsed(spark, folder, pattern, max_columns)
+    parsed = _parsed(spark, folder, pattern)
     published = F.array(*[F.lit(h) for h in PUBLISHED_HEADERS])
     matches = F.size(F.filter(F.col("cells"), lambda c: F.array_contains(published, trim_white_space(c))))
     tagged = parsed.withColumn("_is_header", matches >= HEADER_MATCHES)
-    files = tagged.where("_is_header").select(
-        "source_file",
-        "received_at",
-        # A byte-order mark before the first header cell is part of the file encoding, not the name.
-        F.transform(F.col("cells"), lambda c, i: F.when(i == 0, F.regexp_replace(c, "^\uFEFF", "")).otherwise(c)).alias(
-            "header"
-        ),
+    # A byte-order mark before the first header cell is part of the file encoding, not the name.
+    header = F.transform(F.col("cells"), lambda c, i: F.when(i == 0, F.regexp_replace(c, "^\uFEFF", "")).otherwise(c))
+    headers = tagged.groupBy("source_file").agg(
+        F.max("received_at").alias("received_at"),
+        F.min(F.when(F.col("_is_header"), header)).alias("header"),
+        F.max(F.when(F.col("_is_header"), header)).alias("_other"),
     )
+    files = headers.select("source_file", "received_at", _checked_header().alias("header"))
     lines = tagged.where(~F.col("_is_header")).select("source_file", "cells")
     return Submissions(files=files, lines=lines)
+
+
+def _checked_header():
+    """The file's header, or an error if it has none or several different ones."""
+
+    def error(text):
+        return F.raise_error(F.concat(F.lit(text), "source_file")).cast("array<string>")
+
+    missing = F.when(F.col("header").isNull(), error("no header line in "))
+    return missing.when(F.col("header") != F.col("_other"), error("different header lines in ")).otherwise(F.col("header"))

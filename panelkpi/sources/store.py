@@ -28,9 +28,9 @@ def table_path(store: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, store: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Replace a stored table; returns its path."""
+    """Replace a stored table with all its partitions; returns its path."""
     path = table_path(store, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -72,9 +72,19 @@ def scan_panel(spark: SparkSession, store: str, columns: Sequence[str] | None =
     return df.select(*(columns or PANEL_COLUMNS))
 
 
+# Quotes are doubled and padding is kept, so that text reads back as it was.
+CSV_OPTIONS = {
+    "header": True,
+    "dateFormat": "yyyy-MM-dd",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a table as CSV part files with a header; nulls are empty cells and dates ISO."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -86,7 +96,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by ``write_csv`` back with the given schema."""
-    return spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:

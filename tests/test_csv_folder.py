@@ -2,6 +2,8 @@
 
 import csv
 
+import pytest
+
 from panelkpi.config import PUBLISHED_HEADERS
 from panelkpi.operators.clean import panel_rows, typed_rows
 from panelkpi.sources.csv_folder import read_csv_folder
@@ -59,3 +61,21 @@ def test_byte_order_mark_before_the_header(spark, tmp_path):
     subs = read_csv_folder(spark, str(tmp_path))
     assert subs.files.first().header[0] == "Period"
     assert raw_submissions(subs).first().period == "X-JUNE-2023"
+
+
+def test_quotes_line_breaks_wide_files_and_repeated_headers(spark, tmp_path):
+    header = list(PUBLISHED_HEADERS)
+    wide = header[:4] + [f"note {i}" for i in range(60)] + header[4:]
+    # Made-up providers.
+    name = 'St "Mary", North\nWing'
+    row = ["X-APRIL-2023", "AAA", "north", name] + ["-"] * 60 + ["12"] * 18
+    _write(tmp_path / "wide.csv", wide, [row, wide, row])
+    raw = raw_submissions(read_csv_folder(spark, str(tmp_path))).collect()
+    assert [(r.org_name, r.att_type1, r.emerg_adm_other2) for r in raw] == [(name, "12", "12")] * 2
+
+
+def test_a_file_without_a_header_is_named(spark, tmp_path):
+    _write(tmp_path / "good.csv", list(PUBLISHED_HEADERS), [["X-APRIL-2023", "AAA", "north", "A"] + ["1"] * 18])
+    _write(tmp_path / "bare.csv", ["X-APRIL-2023", "BBB", "north", "B"] + ["1"] * 18, [])
+    with pytest.raises(Exception, match="no header line in bare.csv"):
+        raw_submissions(read_csv_folder(spark, str(tmp_path))).collect()
