@@ -59,15 +59,19 @@ def _write_small(df: DataFrame, out: str, name: str) -> tuple[str, int, str]:
     return name, store.scan_table(df.sparkSession, out, name).count(), path
 
 
-def ingest_and_publish(spark: SparkSession, folder: str, out: str, focus_code: str = FOCUS_CODE) -> Published:
+def ingest_and_publish(
+    spark: SparkSession, folder: str, out: str, focus_code: str = FOCUS_CODE, csv_folder: str | None = None
+) -> Published:
     """Read every submission, clean, derive and check it, and publish the store tables.
 
+    The submissions are the tables in ``folder``, or the CSV files in ``csv_folder`` if given.
+
     Writes ``panel`` (partitioned by month), ``national``, ``focus``, ``rejected``, the clean
     panel as CSV, and the load profile and quality findings as small tables.  The lines are
     read and typed once: the check counts are observed while the panel is written, and the
     quarantine and load profile come from the same persisted rows.
     """
-    ld = load(spark, folder)
+    ld = load(spark, folder, csv_folder)
     rows = typed_rows(ld.raw, keep_raw=QUARANTINE_TEXT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dated = F.col("reason").isNull() | (F.col("reason") == F.lit(RATE_OVER_100))
@@ -169,14 +173,19 @@ RUN_SCHEMA = StructType(
 )
 
 
-def monthly_reporting_run(spark: SparkSession, folder: str, out: str, focus_code: str = FOCUS_CODE) -> DataFrame:
+def monthly_reporting_run(
+    spark: SparkSession, folder: str, out: str, focus_code: str = FOCUS_CODE, csv_folder: str | None = None
+) -> DataFrame:
     """The monthly cycle end to end; returns one row per step with its status.
 
+    ``folder`` holds the expected figures, and the submission tables unless ``csv_folder``
+    names a folder of CSV files to read instead.
+
     A failed audit (gate or reconciliation) is recorded as ``failed`` with its message and
     the chart step still runs, as the published tables are already in place.
     """
     log: list[tuple[str, str, str]] = []
-    published = ingest_and_publish(spark, folder, out, focus_code)
+    published = ingest_and_publish(spark, folder, out, focus_code, csv_folder)
     log.append(("ingest_and_publish", "ok", published.store))
     reports = sql_reports(spark, out)
     log.append(("sql_reports", "ok", f"{reports.count()} reports"))

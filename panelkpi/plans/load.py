@@ -10,18 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkpi.config import PANEL_COLUMNS
 from panelkpi.operators.clean import dated_rows, panel_rows, typed_rows
 from panelkpi.operators.national import national_monthly
+from panelkpi.sources.csv_folder import read_csv_folder
 from panelkpi.sources.submissions import Submissions, raw_submissions, read_expected_figures, read_submissions
 
 
 @dataclass
 class Load:
-    """One load of the submission tables and the frames derived from them (all lazy)."""
+    """One load of the submission tables and the frames derived from them (all lazy).
+
+    With ``csv_folder``, the submissions are its CSV files instead of the tables in ``folder``.
+    """
 
     spark: SparkSession
     folder: str
+    csv_folder: str | None = None
 
     @cached_property
     def subs(self) -> Submissions:
+        if self.csv_folder:
+            return read_csv_folder(self.spark, self.csv_folder)
         return read_submissions(self.spark, self.folder)
 
     @cached_property
@@ -61,5 +68,5 @@ class Load:
         return read_expected_figures(self.spark, self.folder)
 
 
-def load(spark: SparkSession, folder: str) -> Load:
-    return Load(spark, folder)
+def load(spark: SparkSession, folder: str, csv_folder: str | None = None) -> Load:
+    return Load(spark, folder, csv_folder)

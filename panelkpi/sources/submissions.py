@@ -134,13 +134,16 @@ def bind_cells(
     empty cell or a null token.  Other cells are kept verbatim.  The layout (one row per
     file) is broadcast when it has at most ``broadcast_max_rows`` rows; beyond that the
     join shuffles on ``source_file`` and adaptive execution splits very large files.
+    Reading a line whose file has no row in the layout fails with an error that names the file.
     """
+    layout = layout.withColumn("_known", F.lit(True))
     if files is None:
         side = broadcast_if_small(layout, broadcast_max_rows)
     else:
         limit = broadcast_limit(lines.sparkSession) if broadcast_max_rows is None else broadcast_max_rows
         side = F.broadcast(layout) if files <= limit else layout
-    joined = spread_scan(lines).join(side, "source_file", "inner")
+    unknown = F.concat(F.lit("no header row for the lines of "), F.coalesce("source_file", F.lit("an unnamed file")))
+    joined = spread_scan(lines).join(side, "source_file", "left").where(F.coalesce("_known", F.raise_error(unknown).cast("boolean")))
     return joined.select("source_file", *_named_cells(lines.sparkSession))
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from panelkpi.config import PUBLISHED_HEADERS
 from panelkpi.operators.clean import panel_rows, typed_rows
+from panelkpi.plans.jobs import ingest_and_publish
 from panelkpi.sources.csv_folder import read_csv_folder
 from panelkpi.sources.submissions import raw_submissions
 
@@ -79,3 +80,16 @@ def test_a_file_without_a_header_is_named(spark, tmp_path):
     _write(tmp_path / "bare.csv", ["X-APRIL-2023", "BBB", "north", "B"] + ["1"] * 18, [])
     with pytest.raises(Exception, match="no header line in bare.csv"):
         raw_submissions(read_csv_folder(spark, str(tmp_path))).collect()
+
+
+def test_publishing_a_csv_folder_replaces_the_panel(spark, tmp_path):
+    # Made-up months of one provider.
+    rows = [[f"X-{month}-2023", "AAA", "north", 'St "Mary"'] + ["10"] * 18 for month in ("APRIL", "MAY")]
+    for name, part in (("two", rows), ("one", rows[:1])):
+        (tmp_path / name).mkdir()
+        _write(tmp_path / name / "ae.csv", list(PUBLISHED_HEADERS), part)
+    out = str(tmp_path / "store")
+    for name, months in (("two", 2), ("one", 1)):
+        panel = ingest_and_publish(spark, "", out, csv_folder=str(tmp_path / name)).panel
+        assert panel.select("date").distinct().count() == months
+    assert spark.read.parquet(f"{out}/national").count() == 1

@@ -68,3 +68,14 @@ def test_file_without_a_label_header_raises(spark):
     )
     with pytest.raises(MissingLabelHeaderError, match=r"bad\.csv: Org name"):
         raw_submissions(Submissions(files, lines))
+
+
+def test_lines_without_a_header_row_raise(spark):
+    # Made-up deliveries, of which one has no header row.
+    line = ["EDSUB-JANUARY-2024", "T1", "north", "A"] + ["1"] * 18
+    files, lines = submission_frames(
+        spark, [("known.csv", dt.datetime(2024, 1, 8), published_header())], [("known.csv", line), ("lost.csv", line)]
+    )
+    with pytest.raises(Exception, match="no header row for the lines of lost.csv"):
+        raw_submissions(Submissions(files, lines)).select("org_code").collect()
+    assert raw_submissions(Submissions(files, lines.where("source_file = 'known.csv'"))).count() == 1
