@@ -9,9 +9,12 @@ the templates; a match counts if the words around it contain enough of the templ
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelkpi.llm.text import WORD_SEPARATORS, read_table
@@ -70,33 +73,55 @@ def license_templates(spark: SparkSession, notices: tuple[tuple[str, str], ...]
     return spark.createDataFrame(list(notices), "license string, notice string")
 
 
+def _where_known(windows: list[Row], value: str) -> tuple[list[int], Callable[[Column, Column], Column]]:
+    """Values of the templates' windows, and a function from a text's window to the templates that may be there.
+
+    It takes the window's value and start, and gives each template's number, first word in the text and length.
+    """
+    places = defaultdict(list)
+    for w in windows:
+        places[w[value]].append({"template": w.template, "inside": w.start, "length": w.length})
+    known = F.from_json(F.lit(json.dumps(places)), "map<string, array<struct<template: int, inside: int, length: int>>>")
+
+    def templates(found: Column, start: Column) -> Column:
+        here = F.transform(
+            F.try_element_at(known, found.cast("string")),
+            lambda p: F.struct(p.template.alias("template"), F.greatest(start - p.inside, F.lit(0)).alias("word"), p.length.alias("length")),
+        )
+        return F.coalesce(here, F.array())
+
+    return list(places), templates
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, key: str = "doc_id", containment: float = CONTAINMENT) -> DataFrame:
     """Notices of ``templates`` (license, notice) in every whole text of ``docs``.
 
     Returns one row per document and license found: ``key``, ``license``, ``containment`` (the
     largest share of the notice's shingles found) and ``word`` (where it starts, roughly, in
     words from 0).  Null and short texts have none; repeated rows count as one document.
-    Templates need five words or more; they are the caller's list and are shared with all tasks.
+    Templates need five words or more, and may be whole licence texts: each is compared once
+    with as many words as it has, wherever its windows say that it starts.  They are the
+    caller's list and are shared with all tasks.
     """
-    wanted = templates.select("license", plain_words(F.col("notice")).alias("notice")).where(F.size("notice") >= SHINGLE_WORDS)
-    wanted = wanted.withColumn("window", F.explode(window_bands(F.col("notice"), 1))).withColumn("wanted", word_shingles(F.col("notice")))
-    keys = [(n, F.col(f"window.band{n}")) for n in range(len(PERMUTATIONS))]
-    bands = reduce(DataFrame.union, [wanted.select("license", "notice", "wanted", F.col("window.start").alias("inside"), F.lit(n).alias("band"), k.alias("value")) for n, k in keys])
-    known = [[r.value for r in bands.where(F.col("band") == n).select("value").distinct().collect()] for n, _ in keys]
-    texts = docs.select(key, plain_words(F.col("text")).alias("words"))
-    hits = F.filter(window_bands(F.col("words"), STRIDE), lambda w: reduce(Column.__or__, [w[f"band{n}"].isin(known[n]) for n, _ in keys]))
-    # Exploded in place: as a column of its own, the windows would be worked out again by a filter on it.
-    found = texts.select(key, "words", F.explode(hits).alias("hit"))
-    sides = F.explode(F.array(*(F.struct(F.lit(n).alias("band"), F.col(f"hit.band{n}").alias("value")) for n, _ in keys)))
-    around = F.slice("words", F.greatest(F.col("start") - F.col("inside"), F.lit(0)) + 1, F.size("notice"))
+    notices = templates.select("license", plain_words(F.col("notice")).alias("notice")).where(F.size("notice") >= SHINGLE_WORDS).distinct().collect()
+    wanted = docs.sparkSession.createDataFrame([(n, *row) for n, row in enumerate(notices)], "template int, license string, notice array<string>")
+    numbered = wanted.select("template", F.size("notice").alias("length"), "notice")
+    windows = numbered.select("template", "length", F.inline(window_bands(F.col("notice"), 1))).collect()
+    bands = {f"band{n}": _where_known(windows, f"band{n}") for n in range(len(PERMUTATIONS))}
+
+    words = F.col("words")
+    hits = F.filter(window_bands(words, STRIDE), lambda w: reduce(Column.__or__, [w[band].isin(known) for band, (known, _) in bands.items()]))
+    places = F.flatten(F.transform(hits, lambda w: F.concat(*(at(w[band], w.start) for band, (_, at) in bands.items()))))
     matches = (
-        found.select(key, F.slice("words", F.greatest(F.col("hit.start") - 63, F.lit(1)), 128).alias("words"), (F.col("hit.start") - F.greatest(F.col("hit.start") - 64, F.lit(0))).alias("start"), F.col("hit.start").alias("place"), sides.alias("side"))
-        .select("*", "side.*")
-        .join(F.broadcast(bands), ["band", "value"])
-        .withColumn("share", F.size(F.array_intersect("wanted", word_shingles(around))) / F.size("wanted"))
+        docs.select(key, plain_words(F.col("text")).alias("words"))
+        # Exploded in place: as a column of its own, the windows would be worked out again by a filter on it.
+        .select(key, "words", F.explode(F.array_distinct(places)).alias("place"))
+        .select(key, "place.template", "place.word", F.slice("words", F.col("place.word") + 1, F.col("place.length")).alias("around"))
+        .join(F.broadcast(wanted.select("template", "license", word_shingles(F.col("notice")).alias("wanted"))), "template")
+        .withColumn("share", F.size(F.array_intersect("wanted", word_shingles(F.col("around")))) / F.size("wanted"))
         .where(F.col("share") >= containment)
     )
-    return matches.groupBy(key, "license").agg(F.max("share").alias("containment"), F.min(F.greatest(F.col("place") - F.col("inside"), F.lit(0))).alias("word"))
+    return matches.groupBy(key, "license").agg(F.max("share").alias("containment"), F.min("word").alias("word"))
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
