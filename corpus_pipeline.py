@@ -42,9 +42,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    pieces = token_pieces(docs, vocabulary_path()).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces)
+    """The token ids of every piece of every document, their checksum, and their place in the training sequences."""
+    return pack(token_pieces(docs, vocabulary_path()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -108,3 +108,4 @@ def test_pipeline_stages_keep_the_columns_and_end_in_sequences(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
     assert packed.count() > 0
+    assert packed.where("ids is null or octet_length(ids) != 4 * length or crc32(ids) != ids_crc32").count() == 0
