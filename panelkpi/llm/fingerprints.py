@@ -7,15 +7,19 @@ Jaccard similarity of their shingle sets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from panelkpi.llm import components
+from panelkpi.llm.similarity_join import document_sets, may_be_alike
 from panelkpi.llm.text import map_texts, mix, shingles
+from panelkpi.operators.joins import broadcast_if_small
 from panelkpi.session import checkpoint_dir
 
 PERMUTATIONS = 128
@@ -23,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BAND_ROWS = 8  # 16 bands of 8: texts at 0.8 similarity share a band with probability 0.95, at 0.9 with 0.9999
 
+BLOCK = 1000  # classes of a crowded band that one task compares with the rest of it
+
 
 def permutations(n: int = PERMUTATIONS) -> tuple[np.ndarray, np.ndarray]:
     """Multipliers and increments of ``n`` universal hash functions x -> (a * x + b) mod 2**64."""
@@ -82,9 +88,9 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
     """One row per document with the smallest ``key`` of its group of near copies (``group_id``).
 
     Texts with equal fingerprints form one class.  Classes that share a band of their
-    signatures are compared with the first class in that band, and joined if the Jaccard
-    similarity of their whole shingle sets is at least ``similarity``.  Null and blank texts
-    are alone in their group.
+    signatures are joined if the Jaccard similarity of their whole shingle sets is at least
+    ``similarity``: each is compared with the first class in the band, and then with all those
+    in the band that are still in another group.  Null and blank texts are alone in their group.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -93,17 +99,34 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc
     classes = members.groupBy("_class").agg(F.min(key).alias("node"), F.first("fingerprint").alias("fingerprint")).where(F.length("_class") == 64)
     width = BAND_ROWS * 4
     bands = classes.select("node", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS * 4 - width), F.lit(width)), lambda i: F.substring("fingerprint", i + 1, F.lit(width)))).alias("band", "value"))
-    first = F.min("node").over(Window.partitionBy("band", "value"))
-    pairs = bands.select(F.col("node").alias("a"), first.alias("b")).where("a != b").distinct()
+    one_band = ["band", "value"]
+    firsts = bands.groupBy(*one_band).agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    bands = bands.join(broadcast_if_small(firsts.drop("last")), one_band).checkpoint()
     sets = shingle_sets(docs, key).dropDuplicates([key])
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    links = (
-        pairs.join(sets.select(F.col(key).alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col(key).alias("b"), F.col("shingles").alias("set_b")), "b")
-        .where(shared >= similarity * (F.size("set_a") + F.size("set_b") - shared))
-        .select("a", "b")
-    )
-    groups = components.connected_components(links)
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        shared = F.size(F.array_intersect("set_a", "set_b"))
+        return (
+            pairs.join(sets.select(F.col(key).alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col(key).alias("b"), F.col("shingles").alias("set_b")), "b")
+            .where(shared >= similarity * (F.size("set_a") + F.size("set_b") - shared))
+            .select("a", "b")
+        )
+
+    groups = components.connected_components(alike(bands.select(F.col("node").alias("a"), F.col("first").alias("b")).where("a != b").distinct()))
+
+    # A crowded band is dealt into blocks, each compared with the whole band in a task of its own.
+    labelled = bands.join(groups, "node", "left").select(*one_band, "node", F.coalesce("component", "node").alias("label")).checkpoint()
+    crowds = labelled.groupBy(*one_band).agg(F.min("label").alias("least"), F.max("label").alias("most"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    apart = labelled.join(broadcast_if_small(crowds.where("least != most").select(*one_band, "blocks")), one_band)
+    sketches = document_sets(docs, SHINGLE_WORDS, key).dropDuplicates([key]).select(F.col(key).alias("node"), F.col("n_shingles").alias("size"), "sketch")
+    apart = apart.join(sketches, "node").checkpoint()
+    x = apart.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).alias("x")
+    y = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("y")
+    same = reduce(Column.__and__, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in (*one_band, "block")])
+    across = same & (F.col("x.label") < F.col("y.label")) & may_be_alike("x", "y", int(similarity * 100))
+    rest = x.join(y, across).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    groups = components.connected_components(groups.select("node", "component").union(alike(rest)))
     nodes = members.join(classes.select("_class", "node"), "_class", "left")
     return nodes.join(groups, "node", "left").select(key, F.coalesce("component", "node", key).alias("group_id"))
 

@@ -179,7 +179,7 @@ def _difference(a: str, b: str) -> Column:
     return reduce(Column.__add__, [F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH_WORDS)])
 
 
-def _may_be_alike(a: str, b: str, percent: int) -> Column:
+def may_be_alike(a: str, b: str, percent: int) -> Column:
     """False only if two sketches differ in more places than alike sets can."""
     return _difference(a, b) * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
 
@@ -227,7 +227,7 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90, key: str
     heavy = lists.where(kind == HEAVY).join(sets.select("node", "copies"), "node").withColumn("central", F.max(F.struct("copies", "node")).over(one_list)["node"])
 
     ends = heavy.select(F.col("node").alias("a"), F.explode(F.array("low", "high", "central")).alias("b")).where("a != b").distinct()
-    near = ends.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node")).where(_may_be_alike("x", "y", percent))
+    near = ends.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node")).where(may_be_alike("x", "y", percent))
     nearest = near.groupBy("a").agg(F.min_by("b", F.struct(_difference("x", "y"), "b")).alias("b"))
     links = _alike(nearest, docs, sets, words, percent).union(light).checkpoint()
 
@@ -236,7 +236,7 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90, key: str
     labelled = heavy.select("key", "node").join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
     apart = labelled.withColumns({"least": F.min("label").over(one_list), "most": F.max("label").over(one_list)}).where("least != most").select("key", "label", "node")
     sides = apart.join(sketches, "node")
-    across = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & _may_be_alike("x", "y", percent)
+    across = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & may_be_alike("x", "y", percent)
     rest = sides.alias("x").join(sides.alias("y"), across).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     groups = connected_components(groups.select("node", "component").union(_alike(rest, docs, sets, words, percent)))
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from panelkpi.llm.fingerprints import fingerprints, likeness, near_copies
+from panelkpi.llm.fingerprints import BAND_ROWS, fingerprints, likeness, near_copies, signatures
 from panelkpi.llm.repeats import without_repeats
 from panelkpi.llm.similarity_join import link_documents
 from panelkpi.llm.suffix_sort import deep_shallow_order
@@ -75,6 +75,23 @@ def test_near_copies_are_grouped_and_others_are_not(spark):
     assert {r.doc_id: r.group_id for r in near_copies(table(spark, texts)).collect()} == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 5}
 
 
+def test_copies_are_found_behind_another_first_text_in_their_band(spark):
+    # Pages of one template, too different from each other to be copies; each has one real copy.
+    rng = random.Random(6)
+    template, texts = [f"w{i}" for i in range(400)], []
+    for page in range(150):
+        own = template[:335] + [f"p{page}x{i}" for i in range(65)]
+        texts += [" ".join(own), " ".join(own[:-25] + [f"c{page}x{i}" for i in range(25)])]
+    rng.shuffle(texts)
+    prints = signatures([t.encode() for t in texts])
+    runs = [{tuple(t.split()[i : i + 5]) for i in range(396)} for t in texts]
+    group = {r.doc_id: r.group_id for r in near_copies(table(spark, texts), 0.85).collect()}
+    pairs = [(a, b) for a in range(300) for b in range(a) if (prints[a] == prints[b]).reshape(-1, BAND_ROWS).all(axis=1).any()]
+    alike = [(a, b) for a, b in pairs if len(runs[a] & runs[b]) >= 0.85 * len(runs[a] | runs[b])]
+    assert 100 < len(alike) <= 150 < len(pairs)
+    assert {(a, b) for a in range(300) for b in range(a) if group[a] == group[b]} == set(alike)
+
+
 def test_suffix_order_equals_plain_sorting():
     rng = random.Random(3)
     texts = [bytes(rng.choice(b"ab") for _ in range(rng.randrange(60))) for _ in range(200)]
