@@ -5,6 +5,8 @@ that each occurrence of a notice of five words or more holds a window that its t
 too.  Equal windows have equal MinHash values and always share a band; windows that differ in
 one word still do so half of the time, and a notice has several.  Shared bands retrieve
 the templates; a match counts if the words around it contain enough of the template's shingles.
+Notices of fewer than five words are too short for that: they are one shingle, and are looked up
+at every word of a text by the hash of a run of their own length.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("All-Rights-Reserved", "All rights reserved"),
 )
 
 
@@ -63,8 +66,13 @@ def window_bands(words: Column, stride: int) -> Column:
     return F.when(long_enough, F.element_at(F.transform(F.array(pairs), every), 1))
 
 
+def run_hash(words: Column, start: Column, n: int) -> Column:
+    """Hash of the ``n`` words from ``start`` (from 0) on."""
+    return F.xxhash64(*(F.get(words, start + k) for k in range(n)))
+
+
 def word_shingles(words: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Distinct runs of ``n`` words."""
+    """Distinct runs of ``n`` words; a shorter list is one run."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1)))
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " ")))
 
@@ -93,29 +101,39 @@ def _where_known(windows: list[Row], value: str) -> tuple[list[int], Callable[[C
     return list(places), templates
 
 
+def _short_places(words: Column, templates: DataFrame, n: int) -> Column:
+    """Where in a text the templates of ``n`` words are."""
+    known, at = _where_known(templates.select("template", "length", F.lit(0).alias("start"), run_hash(F.col("notice"), F.lit(0), n).alias("run")).collect(), "run")
+    starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n))
+    return F.flatten(F.transform(F.filter(starts, lambda i: run_hash(words, i, n).isin(known)), lambda i: at(run_hash(words, i, n), i)))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, key: str = "doc_id", containment: float = CONTAINMENT) -> DataFrame:
     """Notices of ``templates`` (license, notice) in every whole text of ``docs``.
 
     Returns one row per document and license found: ``key``, ``license``, ``containment`` (the
     largest share of the notice's shingles found) and ``word`` (where it starts, roughly, in
-    words from 0).  Null and short texts have none; repeated rows count as one document.
-    Templates need five words or more, and may be whole licence texts: each is compared once
-    with as many words as it has, wherever its windows say that it starts.  They are the
-    caller's list and are shared with all tasks.
+    words from 0).  Null and blank texts have none; repeated rows count as one document.
+    Templates may have any length, from one word to whole licence texts: each is compared once
+    with as many words as it has, wherever its windows say that it starts.  Those of fewer than
+    five words are found only word for word.  Templates are the caller's list and are shared
+    with all tasks.
     """
-    notices = templates.select("license", plain_words(F.col("notice")).alias("notice")).where(F.size("notice") >= SHINGLE_WORDS).distinct().collect()
+    notices = templates.select("license", plain_words(F.col("notice")).alias("notice")).where(F.size("notice") > 0).distinct().collect()
     wanted = docs.sparkSession.createDataFrame([(n, *row) for n, row in enumerate(notices)], "template int, license string, notice array<string>")
     numbered = wanted.select("template", F.size("notice").alias("length"), "notice")
-    windows = numbered.select("template", "length", F.inline(window_bands(F.col("notice"), 1))).collect()
+    windows = numbered.where(F.col("length") >= SHINGLE_WORDS).select("template", "length", F.inline(window_bands(F.col("notice"), 1))).collect()
     bands = {f"band{n}": _where_known(windows, f"band{n}") for n in range(len(PERMUTATIONS))}
 
     words = F.col("words")
     hits = F.filter(window_bands(words, STRIDE), lambda w: reduce(Column.__or__, [w[band].isin(known) for band, (known, _) in bands.items()]))
-    places = F.flatten(F.transform(hits, lambda w: F.concat(*(at(w[band], w.start) for band, (_, at) in bands.items()))))
+    places = [F.flatten(F.transform(hits, lambda w: F.concat(*(at(w[band], w.start) for band, (_, at) in bands.items()))))]
+    for n in sorted({len(row.notice) for row in notices if len(row.notice) < SHINGLE_WORDS}):
+        places.append(_short_places(words, numbered.where(F.col("length") == n), n))
     matches = (
         docs.select(key, plain_words(F.col("text")).alias("words"))
         # Exploded in place: as a column of its own, the windows would be worked out again by a filter on it.
-        .select(key, "words", F.explode(F.array_distinct(places)).alias("place"))
+        .select(key, "words", F.explode(F.array_distinct(F.concat(*(F.coalesce(p, F.array()) for p in places)))).alias("place"))
         .select(key, "place.template", "place.word", F.slice("words", F.col("place.word") + 1, F.col("place.length")).alias("around"))
         .join(F.broadcast(wanted.select("template", "license", word_shingles(F.col("notice")).alias("wanted"))), "template")
         .withColumn("share", F.size(F.array_intersect("wanted", word_shingles(F.col("around")))) / F.size("wanted"))
