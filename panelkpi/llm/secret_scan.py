@@ -4,7 +4,8 @@ Patterns find what has a recognisable shape: values assigned to a name such as `
 cloud access keys, and long hexadecimal runs.  What has no shape is found by a window that
 slides over each candidate string; the Shannon entropy of its characters, kept up to date by
 counts that change by one character in and one out, must exceed what ordinary identifiers
-reach.  Strings that the allow-list knows (identifiers that are public by nature) are left out.
+reach.  What a pattern found is cut out of such a string, and the rest of it is looked at by
+itself.  Strings that the allow-list knows (identifiers that are public by nature) are left out.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
+JOINTS = "+/_=-"
 WINDOW = 24
 #: Bits per character that a window must reach, by the class of characters the string is made of.
 #: A random window of 24 reaches about 3.2 (hexadecimal) and 4.2 (letters and digits).
@@ -71,6 +73,23 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     return math.log2(window) - least / window if window else 0.0
 
 
+def _candidates(text: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int, bool]]:
+    """Long strings without the ``known`` spans (by start) in them: start, end, and whether nothing was cut out."""
+    passed = 0
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        while passed < len(known) and known[passed][1] <= start:
+            passed += 1
+        at = passed
+        while at < len(known) and known[at][0] < end:
+            if known[at][0] - start >= WINDOW:
+                yield start, known[at][0], False
+            start = max(start, known[at][1])
+            at += 1
+        if end - start >= WINDOW:
+            yield start, end, (start, end) == m.span()
+
+
 def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tuple[str, int, int]]:
     """Secret spans (kind, start, end) of a text in code points, by start and then kind."""
     if not text:
@@ -80,14 +99,13 @@ def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tu
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = sorted((start, end) for _, start, end in found)
-    for m in CANDIDATE.finditer(text):
-        word = m.group()
-        if any(s < m.end() and m.start() < e for s, e in known) or word.isalpha():
-            continue
-        if allowed is not None and allowed.fullmatch(word):
+    for start, end, whole in _candidates(text, known):
+        # What is left beside a known secret still has the character that joined them.
+        word = text[start:end] if whole else text[start:end].strip(JOINTS)
+        if word.isalpha() or allowed is not None and allowed.fullmatch(word):
             continue
         if highest_entropy(word) >= MIN_ENTROPY[character_class(word)]:
-            found.append(("entropy", *m.span()))
+            found.append(("entropy", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
