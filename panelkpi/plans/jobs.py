@@ -24,7 +24,8 @@ from panelkpi.operators import series as se
 from panelkpi.operators.clean import QUARANTINE_TEXT, RATE_OVER_100, panel_rows, quarantine_from_typed, typed_rows
 from panelkpi.plans.load import load
 from panelkpi.session import output_dir
-from panelkpi.sources import store
+from panelkpi.sources import editions, store
+from panelkpi.sources.csv_folder import ingest_csv_folder
 
 CHECK_KEYS = ("rows",) + tuple(f"c{i}" for i in range(len(qa.MISSING_COLUMNS) + len(qa.NEGATIVE_COLUMNS) + 5))
 CHECK_COUNT_SCHEMA = StructType([StructField(k, LongType()) for k in CHECK_KEYS])
@@ -103,6 +104,34 @@ def ingest_and_publish(
     return Published(out, panel)
 
 
+def audit_tables(panel: DataFrame, target: str) -> None:
+    """Write the audit's counts and gate verdicts, and raise ``QualityGateError`` if an invariant fails."""
+    spark = panel.sparkSession
+    _write_small(qa.audit_checks(panel), target, "audit_checks")
+    _write_small(qa.quality_gate(store.scan_table(spark, target, "audit_checks")), target, "quality_gate")
+    qa.enforce_quality_gate(store.scan_table(spark, target, "quality_gate"))
+
+
+def publish_csv_folder(spark: SparkSession, csv_folder: str, root: str, focus_code: str = FOCUS_CODE) -> str:
+    """Publish a folder of monthly CSV files as the current edition of the store ``root``.
+
+    The edition holds all tables of ``ingest_and_publish``, the submissions they came from, the
+    clean panel and the national series as CSV (``panel_csv``, ``national_csv``) and the audit.
+    It is written whole and audited first: if a file is unreadable, a check fails or the job
+    stops, the edition before it stays the current one.  Read a table of the current edition by
+    its name with ``editions.scan_current(spark, root, name)``.  Returns the edition's folder.
+    """
+    edition = editions.new_edition(root)
+    submissions = store.table_path(edition, "submissions")
+    ingest_csv_folder(spark, csv_folder, submissions)
+    published = ingest_and_publish(spark, submissions, edition, focus_code)
+    national = store.scan_table(spark, edition, store.NATIONAL_TABLE)
+    store.write_single_csv(national, store.table_path(edition, "national_csv"), ["date"])
+    audit_tables(published.panel, store.table_path(edition, "audit"))
+    editions.release(spark, root, edition)
+    return edition
+
+
 def sql_over_tables(spark: SparkSession, out: str, text: str, **args) -> DataFrame:
     """Run Spark SQL over the published ``panel``, ``national`` and ``focus`` tables."""
     for name in (store.PANEL_TABLE, store.NATIONAL_TABLE, store.FOCUS_TABLE):
@@ -140,11 +169,7 @@ def audit_and_reconcile(spark: SparkSession, out: str, expected: DataFrame, focu
     panel = store.scan_panel(spark, out)
     national = store.scan_table(spark, out, store.NATIONAL_TABLE)
     target = f"{out.rstrip('/')}/audit"
-    audit = qa.audit_checks(panel)
-    _write_small(audit, target, "audit_checks")
-    gate = qa.quality_gate(store.scan_table(spark, target, "audit_checks"))
-    _write_small(gate, target, "quality_gate")
-    qa.enforce_quality_gate(store.scan_table(spark, target, "quality_gate"))
+    audit_tables(panel, target)
     _write_small(pr.ranking_top(panel), target, "ranking_top")
     _write_small(na.year_on_year_totals(national), target, "year_on_year_totals")
     reconciled = qa.reconcile_figures(expected, qa.headline_figures(panel, national, focus_code))

@@ -72,6 +72,9 @@ def scan_panel(spark: SparkSession, store: str, columns: Sequence[str] | None =
     return df.select(*(columns or PANEL_COLUMNS))
 
 
+# A cell text that never occurs: a CSV reader given it as its null text turns no cell text into null.
+NO_NULL_TOKEN = "\u0000\u0001"
+
 # Quotes are doubled and padding is kept, so that text reads back as it was.
 CSV_OPTIONS = {
     "header": True,
@@ -95,8 +98,12 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV written by ``write_csv`` back with the given schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read CSV written by ``write_csv`` back with the given schema.
+
+    Texts may hold line breaks, and an empty text (quoted) stays apart from a missing one.
+    """
+    exact = {"multiLine": True, "lineSep": "\n", "nullValue": NO_NULL_TOKEN, "emptyValue": ""}
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **exact).csv(path)
 
 
 def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:

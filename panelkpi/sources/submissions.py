@@ -19,6 +19,9 @@ from panelkpi.functions.cache import cache_per_context
 from panelkpi.operators.joins import broadcast_if_small, broadcast_limit
 
 
+NAMED_FILES = 1000  # an error names at most so many files
+
+
 class MissingLabelHeaderError(ValueError):
     """A delivered file lacks one of the four label headers."""
 
@@ -90,13 +93,13 @@ def layout_stats(layout: DataFrame) -> tuple[int, int]:
 
 
 def check_label_headers(layout: DataFrame, bad: int | None = None) -> None:
-    """Raise naming the files (up to 20) that lack any of the four label headers."""
+    """Raise naming the files (up to 1,000) that lack any of the four label headers."""
     if bad is None:
         bad = layout_stats(layout)[1]
     if not bad:
         return
     rows = layout.select("source_file", _lacking_labels().alias("lacking")).where(F.size("lacking") > 0)
-    sample = rows.orderBy("source_file").limit(20).collect()
+    sample = rows.orderBy("source_file").limit(NAMED_FILES).collect()
     detail = "; ".join(f"{r.source_file}: {', '.join(r.lacking)}" for r in sample)
     raise MissingLabelHeaderError(f"{bad} submission file(s) lack label headers: {detail}")
 
