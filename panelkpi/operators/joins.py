@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkpi.config import BROADCAST_MAX_ROWS
+from panelkpi.session import checkpoint_dir
 
 
 def broadcast_limit(spark, default: int = BROADCAST_MAX_ROWS) -> int:
@@ -31,3 +32,9 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     most 120,000 rows whatever the size of the data.
     """
     return F.broadcast(df)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep a small aggregate in the checkpoint folder, so that using it twice reads its input once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

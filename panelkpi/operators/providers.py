@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -91,6 +91,17 @@ def latest_names(panel: DataFrame) -> DataFrame:
     return pick.select("org_code", F.col("m.n").alias("org_name"))
 
 
+def sums_under_latest_name(panel: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Per code (null is one group): its latest name and the sum of each of ``sums``, in one pass.
+
+    Rows are first combined by code and name, so a code with very many rows moves little.
+    """
+    by_name = panel.groupBy("org_code", "org_name").agg(F.max("date").alias("_last"), *[F.sum(v).alias(n) for n, v in sums.items()])
+    latest = F.struct((-F.unix_date("_last")).alias("d"), F.col("org_name").alias("n"))
+    merged = by_name.groupBy("org_code").agg(F.min(F.when(F.col("org_name").isNotNull(), latest)).alias("_m"), *[F.sum(n).alias(n) for n in sums])
+    return merged.select("org_code", F.col("_m.n").alias("org_name"), *sums)
+
+
 def _rank_order():
     """Ranking order: exact mean rate descending, then code, the null code last."""
     return [F.desc(F.col("sum_tenths") / F.col("months")), F.asc_nulls_last("org_code")]

@@ -19,13 +19,15 @@ from panelkpi.config import (
     MEASURE_COLUMNS,
     PUBLISHED_HEADERS,
     RECONCILE_TOLERANCE,
+    TOTAL_MARKER,
 )
 from panelkpi.functions.dates import month_label, parse_period
 from panelkpi.functions.numbers import parse_whole_number, rate_tenths_even, round_mean_hundredths, tenths
+from panelkpi.functions.text import normalise_label
 from panelkpi.operators.clean import RATE_OVER_100, TOTAL_ROW, UNDATED, is_total_row
 from panelkpi.operators.combine import combine_one_row, explode_structs, share_pct
 from panelkpi.operators.joins import bounded_broadcast
-from panelkpi.sources.submissions import trimmed_header
+from panelkpi.sources.submissions import header_layout, trimmed_header
 
 
 class QualityGateError(RuntimeError):
@@ -402,3 +404,25 @@ def header_drift(files: DataFrame) -> DataFrame:
         F.exists(F.zip_with(F.col("header"), th, lambda h, t: h != t), lambda d: d).alias("padded"),
         (present_in_file_order != present_in_published_order).alias("reordered"),
     )
+
+
+def file_total_check(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file's own total line against the sum of its other lines, per measure that its header names.
+
+    ``source_file, measure, published, summed, difference, agrees``.  A total line's code is
+    ``TOTAL`` whatever its case and padding.  Of several total lines the greatest figure counts;
+    without one, ``published`` and ``difference`` are null and ``agrees`` is false.
+    """
+    total = F.coalesce(normalise_label(F.col("org_code")) == F.lit(TOTAL_MARKER), F.lit(False))
+    numbers = raw.select("source_file", total.alias("_total"), *[parse_whole_number(F.col(m)).alias(m) for m in MEASURE_COLUMNS])
+    per_file = numbers.groupBy("source_file").agg(
+        *[F.max(F.when(F.col("_total"), F.col(m))).alias(f"published_{m}") for m in MEASURE_COLUMNS],
+        *[F.coalesce(F.sum(F.when(~F.col("_total"), F.col(m))), F.lit(0).cast("bigint")).alias(f"summed_{m}") for m in MEASURE_COLUMNS],
+    )
+    measures = F.array(*[
+        F.when(F.col(f"pos_{m}") > 0, F.struct(F.lit(m).alias("measure"), F.col(f"published_{m}").alias("published"), F.col(f"summed_{m}").alias("summed")))
+        for m in MEASURE_COLUMNS
+    ])
+    named = per_file.join(header_layout(files), "source_file").select("source_file", F.explode(F.array_compact(measures)).alias("m")).select("source_file", "m.*")
+    difference = F.col("summed") - F.col("published")
+    return named.select("*", difference.alias("difference"), F.coalesce(difference == 0, F.lit(False)).alias("agrees"))

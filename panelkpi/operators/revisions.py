@@ -10,11 +10,12 @@ provider-month is very large.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelkpi.config import PANEL_COLUMNS
+from panelkpi.functions.numbers import rate_tenths_even, tenths
 from panelkpi.operators.joins import bounded_broadcast, broadcast_if_small
 from panelkpi.session import checkpoint_dir
 
@@ -163,3 +164,44 @@ def provider_revision_impact(changes: DataFrame) -> DataFrame:
         F.count_if(F.col("delta") != 0).alias("changed_months"),
         F.sum("delta").alias("net_breach_change"),
     )
+
+
+def national_vintages(panel_with_source: DataFrame, files: DataFrame) -> DataFrame:
+    """Each month's national rate as it was known at the start of every later month.
+
+    A file's figures for a provider-month count from the first month start after its arrival until
+    a later file reports the same provider-month.  So every file adds its figures once and takes
+    those it replaces away once, and running sums over these changes give every vintage; no month
+    start is ever joined with all files.  Rows without a code are never replaced.
+    """
+    zero = F.lit(0).cast("bigint")
+    known_from = F.add_months(F.trunc("received_at", "month"), 1)
+    per_file = with_received_at(panel_with_source, files).groupBy("org_code", "date", "received_at", "source_file").agg(
+        F.coalesce(F.sum("att_type1"), zero).alias("att"), F.coalesce(F.sum("over4hr_type1"), zero).alias("over"), F.count(F.lit(1)).alias("n")
+    ).withColumn("as_of", known_from)
+    # Of the files that arrive between two month starts only the last counts: at most one row a month is left of a provider-month.
+    last = F.max(F.struct("received_at", "source_file", "att", "over", "n")).alias("f")
+    coded = per_file.where("org_code IS NOT NULL").groupBy("org_code", "date", "as_of").agg(last)
+    replaced = F.lead("as_of").over(Window.partitionBy("org_code", "date").orderBy("as_of"))
+    valid = coded.select("date", "as_of", replaced.alias("until"), "f.att", "f.over", "f.n")
+    changes = F.array(F.struct("as_of", "att", "over", "n"), F.struct(F.col("until").alias("as_of"), (-F.col("att")).alias("att"), (-F.col("over")).alias("over"), (-F.col("n")).alias("n")))
+    moved = valid.select("date", F.explode(changes).alias("c")).select("date", "c.*").where("as_of IS NOT NULL")
+    uncoded = per_file.where("org_code IS NULL").select("date", "as_of", "att", "over", "n")
+    by_month = moved.unionByName(uncoded).groupBy("date", "as_of").agg(*[F.sum(c).alias(c) for c in ("att", "over", "n")])
+    return _running_vintages(by_month, files.agg(F.max(known_from)).scalar())
+
+
+def _running_vintages(changes: DataFrame, last: Column) -> DataFrame:
+    """Running sums of monthly changes, with a row for every month start up to ``last``.
+
+    All tables here have at most one row for each pair of months.
+    """
+    by_as_of = Window.partitionBy("date").orderBy("as_of")
+    following = F.coalesce(F.add_months(F.lead("as_of").over(by_as_of), -1), last)
+    upto = by_as_of.rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.select("date", "as_of", following.alias("_to"), *[F.sum(c).over(upto).alias(c) for c in ("att", "over", "n")])
+    every = totals.where("n > 0").select("date", F.explode(F.expr("sequence(as_of, _to, interval 1 month)")).alias("as_of"), F.col("att").alias("type1_att"), F.col("over").alias("type1_over4hr"))
+    rated = every.withColumn("national_4hr_pct", rate_tenths_even(F.col("type1_att"), F.col("type1_over4hr")))
+    first = F.first("national_4hr_pct").over(by_as_of)
+    revision = (tenths(F.col("national_4hr_pct")) - tenths(first)) / F.lit(10.0)
+    return rated.select("as_of", "date", "type1_att", "type1_over4hr", "national_4hr_pct", revision.alias("revision"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkpi.config import FOCUS_CODE
+from panelkpi.operators import contributions as co
 from panelkpi.operators import focus as fo
 from panelkpi.operators import national as na
 from panelkpi.operators import providers as pr
@@ -18,6 +19,7 @@ from panelkpi.operators import quality as qa
 from panelkpi.operators import regions as rg
 from panelkpi.operators import revisions as rv
 from panelkpi.operators import series as se
+from panelkpi.operators import variation as va
 from panelkpi.operators.clean import rejected_rows as quarantine
 from panelkpi.plans import jobs
 from panelkpi.plans.load import load
@@ -444,3 +446,35 @@ def regional_long_waits(spark: SparkSession, folder: str) -> DataFrame:
 def national_rolling_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: the Type 1 rate pooled over the latest twelve calendar months."""
     return na.national_rolling_rate(load(spark, folder).national)
+
+
+def file_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and measure: the total line's figure against the sum of the other lines."""
+    ld = load(spark, folder)
+    return qa.file_total_check(ld.raw, ld.subs.files)
+
+
+def shortfall_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers by their breaches beyond the allowed 5%, with running shares of the nation's."""
+    return co.shortfall_by_provider(load(spark, folder).panel)
+
+
+def rate_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider: what it adds to the national rate's change between the financial years."""
+    return co.rate_change_drivers(load(spark, folder).panel)
+
+
+def unusual_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rated row beside its provider's median rate and spread."""
+    return va.unusual_rates(load(spark, folder).panel)
+
+
+def provider_control_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every provider's monthly rate with control limits, outlying months and sustained shifts."""
+    return va.provider_control_charts(load(spark, folder).panel)
+
+
+def national_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's national rate as known at the start of each later month."""
+    ld = load(spark, folder)
+    return rv.national_vintages(ld.panel_with_source, ld.subs.files)
