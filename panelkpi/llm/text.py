@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def row_type(df: DataFrame) -> str:
+    """The columns of ``df`` as the text of a schema."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text column as a long; null and blank texts have none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WORD_SEPARATORS))
@@ -39,20 +44,25 @@ def map_texts(df: DataFrame, fn: Callable[[pa.Table, list[bytes]], pa.RecordBatc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index(text))
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            start = 0
-            while start < len(column):
-                done = sizes[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(sizes, done + CHUNK_BYTES, side="right")))
-                part = batch.slice(start, stop - start)
-                texts = [v or b"" for v in part.column(part.schema.get_field_index(text)).cast(_binary_like(column.type)).to_pylist()]
-                yield fn(part, texts)
-                start = stop
+            place = batch.schema.get_field_index(text)
+            for part in text_chunks(batch, place):
+                column = part.column(place)
+                yield fn(part, [v or b"" for v in column.cast(_binary_like(column.type)).to_pylist()])
 
     return df.mapInArrow(run, schema)
 
 
+def text_chunks(batch: pa.RecordBatch, place: int, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with up to ``most`` bytes of text in column ``place`` each, or with one longer text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        done = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, done + most, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def _binary_like(kind: pa.DataType) -> pa.DataType:
     return pa.large_binary() if pa.types.is_large_string(kind) else pa.binary()
 
