@@ -10,10 +10,9 @@ other.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,48 +20,75 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkpi.llm.packing import ByteTokenizer, vocabulary_path
-from panelkpi.llm.pieces import model_path, piece_coder
-from panelkpi.llm.text import read_table, row_type, text_chunks
+from panelkpi.llm.pieces import LONGEST_KNOWN, SPACE, model_path, piece_coder
+from panelkpi.llm.text import BASE, read_table, row_type, text_chunks
 from panelkpi.session import output_dir
 
 MOST_SHARED = 2_000_000  # so many pairs of ids, the most frequent ones, are sent to every executor
 PAIR_BITS = 32
+KNOWN_WORDS = 250_000
 COUNTED_AT_ONCE = 4_000_000
 RESULT = "n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long, rare array<struct<pair: long, links: long>>"
 
 
-@dataclass
 class Tokenizers:
-    """A byte-level vocabulary (A) and a SentencePiece model (B), with each id's length in bytes."""
-
-    bytes_path: str
-    pieces_path: str
-
-    def __post_init__(self):
-        self.a, self.b = ByteTokenizer(self.bytes_path), piece_coder(self.pieces_path)
-        self.a.special = re.compile(r"(?!)")  # special tokens' names are plain text here
-        size = self.a.encoding.max_token_value + 1
-        self.a_sizes = np.array([len(self._a_bytes(i)) for i in range(size)])
-        self.b_sizes = np.diff(self.b.edges)
-        # Every id with each separator that may stand before it: next of its kind, first B id, first A id, and first of all.
-        self.written = [f"{sign}{i}" for sign in (",", "|", ";", "") for i in range(max(size, self.b.size))]
+    """A byte-level vocabulary (A) and a SentencePiece model (B), with the ids of words that follow a space remembered."""
+
+    def __init__(self, bytes_path: str, pieces_path: str):
+        # Special tokens' names are plain text here, so only the plain encoding is used.
+        self.a, self.b = ByteTokenizer(bytes_path).encoding, piece_coder(pieces_path)
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+        size = self.a.max_token_value + 1
+        self.a_sizes, self.b_sizes = np.array([len(self._a_bytes(i)) for i in range(size)]), np.diff(self.b.edges)
         self.ids = max(size, self.b.size)
+        # Every id with each separator that may stand before it: next of its kind, first B id, first A id, and first of all.
+        self.written = [f"{sign}{i}" for sign in (",", "|", ";", "") for i in range(self.ids)]
 
     def _a_bytes(self, i: int) -> bytes:
         try:
-            return self.a.encoding.decode_single_token_bytes(i)
+            return self.a.decode_single_token_bytes(i)
         except KeyError:
             return b""
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Ids of a space and each text by A and by B; none where B doesn't keep these bytes."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        whole: list[list[str] | None] = []
+        new: set[str] = set()
+        for text in texts:
+            words = None
+            if text and SPACE not in text and self.b.model.normalize(text) == SPACE + text.replace(" ", SPACE):
+                words = text.split(" ")
+                # A joins white space across words, so texts with more of it than single spaces are encoded at once.
+                if not all(words) or any(map(str.isspace, map(itemgetter(0), words))):
+                    words = [text]
+                new.update(set(words).difference(self.known))
+            whole.append(words)
+        known, long = self.known, {}
+        for word, ids in self._new(list(new)):
+            (known if len(word) <= LONGEST_KNOWN else long)[word] = ids
+        if long:
+            known = known | long
         coded = []
-        for text, b in zip(texts, self.b.encode(texts)):
-            whole = (" " + text).encode()
-            kept = text and self.b.spell(np.frombuffer(b, "<u4")).tobytes() == whole
-            coded.append((self.a.encode(" " + text), b) if kept else (b"", b""))
+        for words in whole:
+            both = [known[w] for w in words] if words else []
+            coded.append((b"".join([a for a, _ in both]), b"".join([b for _, b in both])))
         return coded
 
+    def _new(self, words: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes]]]:
+        """The ids of new words by both tokenizers; whole texts with odd white space are among them."""
+        simple = [w for w in words if " " not in w and not w[0].isspace() and not w[-1].isspace()]
+        rest = list(set(words).difference(simple))
+        ids = np.asarray(self.a.encode_to_numpy("".join([" " + w for w in simple])), np.int64)
+        ends = np.cumsum([len(w.encode()) + 1 for w in simple])
+        stops = (4 * (np.searchsorted(np.cumsum(self.a_sizes[ids]), ends) + 1)).tolist()
+        data = ids.astype("<u4").tobytes()
+        a = [data[i:j] for i, j in zip([0, *stops], stops)] + [np.asarray(self.a.encode_to_numpy(" " + w), "<u4").tobytes() for w in rest]
+        pieces = dict(zip(simple, self.b.split(simple)))
+        b = [pieces[w] for w in simple] + self.b.encode(rest)
+        return zip(simple + rest, zip(a, b))
+
 
 @lru_cache(maxsize=1)
 def tokenizers(bytes_path: str, pieces_path: str) -> Tokenizers:
@@ -85,17 +111,43 @@ class Aligned:
         a = np.repeat(np.arange(len(self.a)), count)
         return a, np.arange(len(a)) - np.repeat(np.cumsum(count) - count - first, count)
 
-    def groups(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token in the order of groups: 0 for A and 1 for B, its place there, and the number of its group."""
+    def groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the group that each A token and each B token is in."""
         start, end = np.concatenate((self.a_start, self.b_start)), np.concatenate((self.a_end, self.b_end))
-        order = np.lexsort((end, start))
+        order = np.lexsort((start,))
         reached = np.maximum.accumulate(end[order])
         number = np.empty(len(order), np.int64)
         number[order] = np.cumsum(start[order] >= np.concatenate(([0], reached[:-1]))) - 1
-        kind = np.repeat([0, 1], [len(self.a), len(self.b)])
-        place = np.concatenate((np.arange(len(self.a)), np.arange(len(self.b))))
-        order = np.lexsort((place, kind, number))
-        return kind[order], place[order], number[order]
+        return number[: len(self.a)], number[len(self.a) :]
+
+
+class PairTable:
+    """Values of pairs of ids, found by hashing: as many slots as make collisions rare."""
+
+    def __init__(self, pairs: np.ndarray):
+        self.bits = max(4, int(2 * len(pairs)).bit_length())
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        self.pairs = pairs
+        left, slot = np.arange(len(pairs)), self._slot(pairs)
+        while len(left):
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = left[free]
+            more = self.slots[slot] != left
+            left, slot = left[more], (slot[more] + 1) % len(self.slots)
+
+    def _slot(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(BASE) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, pairs: np.ndarray) -> np.ndarray:
+        """The place of each pair among those of the table, or -1."""
+        slot = self._slot(pairs)
+        place = self.slots[slot]
+        left = np.flatnonzero(place >= 0)
+        while len(left := left[self.pairs[place[left]] != pairs[left]]):
+            slot[left] = (slot[left] + 1) % len(self.slots)
+            place[left] = self.slots[slot[left]]
+            left = left[place[left] >= 0]
+        return place
 
 
 def encode_both(docs: DataFrame, bytes_path: str, pieces_path: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -130,20 +182,19 @@ def pair_counts(coded: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(bytes_path, pieces_path)
-        pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        seen: list[np.ndarray] = []
         for _, rows in _aligned(batches, both, (0, 1)):
             a, b = rows.links()
             text = np.searchsorted(rows.a_edges, a, side="right")
-            distinct = np.unique((text * both.ids + rows.a[a]) * both.ids + rows.b[b]) % (both.ids * both.ids)
-            new, n = np.unique(distinct, return_counts=True)
-            pairs, at = np.unique(np.concatenate((pairs, new)), return_inverse=True)
-            counts = np.bincount(at, np.concatenate((counts, n)), len(pairs)).astype(np.int64)
-            if len(pairs) > COUNTED_AT_ONCE:
-                yield batch_of(pairs, counts, both)
-                pairs, counts = pairs[:0], counts[:0]
-        yield batch_of(pairs, counts, both)
-
-    def batch_of(pairs: np.ndarray, counts: np.ndarray, both: Tokenizers) -> pa.RecordBatch:
+            linked = np.sort((text * both.ids + rows.a[a]) * both.ids + rows.b[b])
+            seen.append(linked[np.diff(linked, prepend=-1) > 0] % (both.ids * both.ids))
+            if sum(map(len, seen)) > COUNTED_AT_ONCE:
+                yield batch_of(seen, both)
+                seen = []
+        yield batch_of(seen, both)
+
+    def batch_of(seen: list[np.ndarray], both: Tokenizers) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate([np.empty(0, np.int64), *seen]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array((pairs // both.ids << PAIR_BITS) + pairs % both.ids), pa.array(counts)], names=["pair", "n"])
 
     summed = coded.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -168,20 +219,20 @@ def align_texts(coded: DataFrame, counts: DataFrame, bytes_path: str, pieces_pat
     if total > most_shared:
         floor = counts.agg(F.percentile_approx("n", 1 - most_shared / total, 100_000)).first()[0]
     shared = counts.where(F.col("n") > floor).toArrow()
-    order = np.argsort(shared["pair"].to_numpy())
-    table = coded.sparkSession.sparkContext.broadcast([shared[c].to_numpy()[order] for c in ("pair", "n", "best")])
+    table = coded.sparkSession.sparkContext.broadcast([shared[c].to_numpy() for c in ("pair", "n", "best")])
     keep = [c for c in coded.columns if c not in ("a", "b")]
     rows = coded.select(*keep, "a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(bytes_path, pieces_path)
         pairs, n, best = table.value
+        places = PairTable(pairs)
         for part, rows in _aligned(batches, both, (len(keep), len(keep) + 1)):
             a, b = rows.links()
             link_edges = np.searchsorted(a, rows.a_edges)
             pair = (rows.a[a] << PAIR_BITS) + rows.b[b]
-            at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-            known = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
+            at = places.find(pair)
+            known = at >= 0
             text = np.repeat(np.arange(part.num_rows), np.diff(link_edges))
             sums = [np.bincount(text[known], v[at[known]], part.num_rows).astype(np.int64) for v in (best, n)]
             groups, written = _write_groups(rows, both, hashed)
@@ -206,17 +257,21 @@ def _listed(text: np.ndarray, pair: np.ndarray, n: int) -> pa.Array:
 
 def _write_groups(rows: Aligned, both: Tokenizers, hashed: bool) -> tuple[np.ndarray, list[str]]:
     """For each text its number of groups, and their ids as text or as its hash."""
-    kind, place, number = rows.groups()
-    ids = np.where(kind, rows.b[np.where(kind, place, 0)] if len(rows.b) else 0, rows.a[np.where(kind, 0, place)] if len(rows.a) else 0)
+    a_group, b_group = rows.groups()
+    n = a_group[-1] + 1 if len(a_group) else 0
+    a_upto, b_upto = (np.concatenate(([0], np.cumsum(np.bincount(g, minlength=n)))) for g in (a_group, b_group))
+    # A group's A ids stand before its B ids, and after all ids of the groups before it.
+    a_place, b_place = np.arange(len(a_group)) + b_upto[a_group], np.arange(len(b_group)) + a_upto[b_group + 1]
+    codes = np.empty(len(a_group) + len(b_group), np.int64)
+    codes[a_place], codes[b_place] = rows.a, rows.b
+    codes[a_upto[1:] + b_upto[:-1]] += both.ids
+    codes[a_upto[:-1] + b_upto[:-1]] += 2 * both.ids
     edges = rows.a_edges + rows.b_edges
-    sign = np.where(np.diff(kind, prepend=1), np.where(kind, 1, 2), 0)
-    new = np.diff(number, prepend=-1) > 0
-    sign[new] = 2
-    sign[edges[:-1][np.diff(edges) > 0]] = 3
-    words = list(map(both.written.__getitem__, (sign * both.ids + ids).tolist()))
+    codes[edges[:-1][np.diff(edges) > 0]] += both.ids
+    words = list(map(both.written.__getitem__, codes.tolist()))
     texts = ["".join(words[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-    before = np.concatenate(([0], np.cumsum(new)))
-    return np.diff(before[edges]), [hashlib.sha256(t.encode()).hexdigest() if t and hashed else t for t in texts]
+    before = np.searchsorted(a_upto, rows.a_edges)
+    return np.diff(before), [hashlib.sha256(t.encode()).hexdigest() if t and hashed else t for t in texts]
 
 
 def _with_rare(found: DataFrame, counts: DataFrame) -> DataFrame:
