@@ -26,8 +26,9 @@ from panelkpi.session import output_dir
 
 MOST_SHARED = 2_000_000  # so many pairs of ids, the most frequent ones, are sent to every executor
 PAIR_BITS = 32
-KNOWN_WORDS = 250_000
-COUNTED_AT_ONCE = 4_000_000
+KNOWN_WORDS = 150_000
+CHUNK_BYTES = 1 << 20  # of text or ids handled at once
+COUNTED_AT_ONCE = 1_000_000
 RESULT = "n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long, rare array<struct<pair: long, links: long>>"
 
 
@@ -76,6 +77,12 @@ class Tokenizers:
             coded.append((b"".join([a for a, _ in both]), b"".join([b for _, b in both])))
         return coded
 
+    def forget(self) -> None:
+        """Free the memory that only encoding needs."""
+        self.known.clear()
+        self.b.known.clear()
+        self.b.pairs.clear()
+
     def _new(self, words: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes]]]:
         """The ids of new words by both tokenizers; whole texts with odd white space are among them."""
         simple = [w for w in words if " " not in w and not w[0].isspace() and not w[-1].isspace()]
@@ -160,7 +167,7 @@ def encode_both(docs: DataFrame, bytes_path: str, pieces_path: str, keep: tuple[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(bytes_path, pieces_path)
         for batch in batches:
-            for part in text_chunks(batch, len(keep)):
+            for part in text_chunks(batch, len(keep), CHUNK_BYTES):
                 a, b = zip(*both.encode([v or "" for v in part.column(len(keep)).to_pylist()]))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=[*keep, "a", "b"])
 
@@ -168,8 +175,9 @@ def encode_both(docs: DataFrame, bytes_path: str, pieces_path: str, keep: tuple[
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], both: Tokenizers, places: tuple[int, int]) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+    both.forget()
     for batch in batches:
-        for part in text_chunks(batch, places[0]):
+        for part in text_chunks(batch, places[0], CHUNK_BYTES):
             yield part, Aligned(both, *(part.column(p).to_pylist() for p in places))
 
 

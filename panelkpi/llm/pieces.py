@@ -38,7 +38,7 @@ NONE = -1  # stands for no piece
 RECENT_PAIRS = 1 << 21
 SPREAD = 0x9E3779B97F4A7
 KNOWN_WORDS = 250_000
-KNOWN_PAIRS = 500_000
+KNOWN_PAIRS = 300_000
 FEW_WORDS = 24  # so few words are split one by one
 LONGEST_KNOWN = 64  # longer words are not remembered
 
