@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from panelkpi.llm.text import read_table
+from panelkpi.session import checkpoint_dir
 
 PIECE_BYTES = 1024  # texts are compressed in pieces, so that what a long text repeats counts for little
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 THRESHOLD = 0.3
+PER_CLASS = 4000  # a model is fitted to at most so many texts of each label
 
 
 @dataclass(frozen=True)
@@ -61,16 +63,17 @@ def size_difference(text: str | None, compressors: list[zstandard.ZstdCompressor
     return (bad - good) / sum(map(len, parts)) if parts else 0.0
 
 
-def fit_quality_model(labelled: DataFrame, per_class: int = 4000, seed: int = 7) -> QualityModel:
+def fit_quality_model(labelled: DataFrame, per_class: int = PER_CLASS, seed: int = 7, counts: dict[int, int] | None = None) -> QualityModel:
     """Fit a model to ``labelled`` (columns ``text`` and ``quality``, 1 for good and 0 for bad).
 
     At most ``per_class`` texts of each label are used, chosen by a hash of the text: half of them
     build the dictionary, half fit the curve, weighted so that both labels count as often as
-    they occur.  Rows without a text or label are ignored.  Raises ``ValueError`` if a label
+    they occur; pass ``counts`` where ``labelled`` is a sample already.  At most eight pieces of a
+    text go into a dictionary.  Rows without a text or label are ignored.  Raises ``ValueError`` if a label
     has too few texts to build a dictionary from.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("quality").isin(0, 1)).select("text", "quality")
-    counts = {r.quality: r.n for r in rows.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = counts or label_counts(rows)
     rng = random.Random(seed)
     dictionaries, scored = {}, []
     for label in (1, 0):
@@ -89,6 +92,10 @@ def fit_quality_model(labelled: DataFrame, per_class: int = 4000, seed: int = 7)
     return QualityModel(dictionaries[1], dictionaries[0], slope, intercept)
 
 
+def label_counts(labels: DataFrame) -> dict[int, int]:
+    return {r.quality: r.n for r in labels.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def _some(parts: list[bytes], most: int, rng: random.Random) -> list[bytes]:
     return rng.sample(parts, min(most, len(parts)))
 
@@ -135,11 +142,18 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def corpus_model(spark: SparkSession, folder: str, documents: DataFrame | None = None) -> QualityModel:
-    """A model fitted to the labelled documents of a folder, without those held out."""
+def corpus_model(spark: SparkSession, folder: str, documents: DataFrame | None = None, per_class: int = PER_CLASS) -> QualityModel:
+    """A model fitted to the labelled documents of a folder, without those held out.
+
+    At most ``per_class`` documents of each label are chosen from the labels alone, so that only
+    their texts are read and no text is shuffled.
+    """
     documents = read_table(spark, folder, "documents") if documents is None else documents
-    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit_quality_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    one, other = (labels.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (1, 0))
+    checkpoint_dir(spark)
+    chosen = documents.select("doc_id", "text").join(F.broadcast(one.unionByName(other)), "doc_id").select("text", "quality").checkpoint()
+    return fit_quality_model(chosen, per_class, counts=label_counts(labels))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
