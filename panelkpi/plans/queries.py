@@ -21,7 +21,7 @@ from panelkpi.operators import revisions as rv
 from panelkpi.operators import series as se
 from panelkpi.operators import variation as va
 from panelkpi.operators.clean import rejected_rows as quarantine
-from panelkpi.plans import jobs
+from panelkpi.plans import arrivals, jobs
 from panelkpi.plans.load import load
 from panelkpi.session import output_dir
 from panelkpi.sources import store
@@ -478,3 +478,13 @@ def national_vintages(spark: SparkSession, folder: str) -> DataFrame:
     """Every month's national rate as known at the start of each later month."""
     ld = load(spark, folder)
     return rv.national_vintages(ld.panel_with_source, ld.subs.files)
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every file's panel rows to a stored panel in order of arrival, each file wholly or not at all."""
+    return arrivals.ingest_arrivals(load(spark, folder).subs, output_dir(spark, "incremental_ingest"))
+
+
+def refresh_changed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a stored national series current day by day, renewing only the months that a day's files report."""
+    return arrivals.refresh_changed_months(load(spark, folder).subs, output_dir(spark, "refreshed"))
