@@ -18,8 +18,7 @@ from pyspark.sql.window import Window
 from panelkpi.config import CHECK_MIN_ATTENDANCES, FY_CUTOVER, MIN_ATTENDANCES, MIN_MONTHS, NAME_WIDTH, TOP_K
 from panelkpi.functions.dates import financial_year, fy_labels
 from panelkpi.functions.numbers import round_mean_tenths, tenths
-from panelkpi.operators.joins import bounded_broadcast
-from panelkpi.operators.quality import better_than, provider_rate_sums
+from panelkpi.operators.quality import better_than, provider_and_month_sums
 from panelkpi.operators.ranking import global_row_number
 
 
@@ -74,8 +73,11 @@ def provider_means(panel: DataFrame) -> DataFrame:
 
 
 def _means(panel: DataFrame) -> DataFrame:
-    sums = provider_rate_sums(panel).where(F.col("months") > 0)
-    return sums.withColumn("mean_4hr", F.col("sum_tenths") / F.col("months") / F.lit(10.0))
+    """Per code: its latest name, rated rows, exact rate sum, mean rate and mean attendances; codes without a rate left out."""
+    rated = _rate().isNotNull()
+    sums = {"months": rated.cast("bigint"), "sum_tenths": F.when(rated, tenths(_rate())), "att": F.when(rated, F.col("total_attendances"))}
+    means = sums_under_latest_name(panel, sums).where(F.col("months") > 0)
+    return means.withColumns({"mean_4hr": F.col("sum_tenths") / F.col("months") / F.lit(10.0), "mean_att": F.col("att") / F.col("months")})
 
 
 def latest_names(panel: DataFrame) -> DataFrame:
@@ -91,15 +93,16 @@ def latest_names(panel: DataFrame) -> DataFrame:
     return pick.select("org_code", F.col("m.n").alias("org_name"))
 
 
-def sums_under_latest_name(panel: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """Per code (null is one group): its latest name and the sum of each of ``sums``, in one pass.
+def sums_under_latest_name(panel: DataFrame, sums: dict[str, Column], least: dict[str, Column] | None = None) -> DataFrame:
+    """Per code (null is one group): its latest name, the sums of ``sums`` and the least values of ``least``, in one pass.
 
     Rows are first combined by code and name, so a code with very many rows moves little.
     """
-    by_name = panel.groupBy("org_code", "org_name").agg(F.max("date").alias("_last"), *[F.sum(v).alias(n) for n, v in sums.items()])
+    least = least or {}
+    by_name = panel.groupBy("org_code", "org_name").agg(F.max("date").alias("_last"), *[F.sum(v).alias(n) for n, v in sums.items()], *[F.min(v).alias(n) for n, v in least.items()])
     latest = F.struct((-F.unix_date("_last")).alias("d"), F.col("org_name").alias("n"))
-    merged = by_name.groupBy("org_code").agg(F.min(F.when(F.col("org_name").isNotNull(), latest)).alias("_m"), *[F.sum(n).alias(n) for n in sums])
-    return merged.select("org_code", F.col("_m.n").alias("org_name"), *sums)
+    merged = by_name.groupBy("org_code").agg(F.min(F.when(F.col("org_name").isNotNull(), latest)).alias("_m"), *[F.sum(n).alias(n) for n in sums], *[F.min(n).alias(n) for n in least])
+    return merged.select("org_code", F.col("_m.n").alias("org_name"), *sums, *least)
 
 
 def _rank_order():
@@ -107,40 +110,35 @@ def _rank_order():
     return [F.desc(F.col("sum_tenths") / F.col("months")), F.asc_nulls_last("org_code")]
 
 
-def _with_latest_name(means: DataFrame, names: DataFrame) -> DataFrame:
-    n = names.withColumnRenamed("org_code", "_code")
-    return means.join(n, means["org_code"].eqNullSafe(n["_code"]), "left").drop("_code")
-
-
 def provider_ranking(panel: DataFrame) -> DataFrame:
     """Every provider with a rate, ranked 1..n by exact mean rate (desc), ties by code, null code last."""
-    named = _with_latest_name(_means(panel), latest_names(panel))
-    ranked = global_row_number(named, _rank_order(), "rank")
+    ranked = global_row_number(_means(panel), _rank_order(), "rank")
     return ranked.select("rank", "org_code", "org_name", "mean_4hr", "mean_att", "months")
 
 
 def ranking_top(panel: DataFrame, k: int = TOP_K, width: int = NAME_WIDTH) -> DataFrame:
     """The first ``k`` of the ranking, names cut to ``width`` characters, mean rate to one decimal.
 
-    Taken as a top-k of the means, so only ``k`` rows are ever ranked or named.
+    Taken as a top-k of the means, so only ``k`` rows are ever ranked.
     """
-    means = _means(panel)
-    top = means.orderBy(*_rank_order()).limit(k)
+    top = _means(panel).orderBy(*_rank_order()).limit(k)
     # At most k rows, so one ordered window is cheap.
-    top = top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
-    named = _with_latest_name(bounded_broadcast(top), latest_names(panel))
-    return named.select(
-        "rank",
+    return top.select(
+        F.row_number().over(Window.orderBy(*_rank_order())).cast("int").alias("rank"),
         "org_code",
         F.substring(F.col("org_name"), 1, width).alias("org_name"),
         round_mean_tenths(F.col("sum_tenths"), F.col("months")).alias("mean_4hr"),
     ).orderBy("rank")
 
 
-def provider_standing(panel: DataFrame, national: DataFrame, code: str) -> DataFrame:
-    """One provider's rank among all ranked providers, its means and its lead over the national mean."""
+def provider_standing(panel: DataFrame, national: DataFrame | None, code: str) -> DataFrame:
+    """One provider's rank among all ranked providers, its means and its lead over the national mean.
+
+    Without a stored ``national`` table the monthly rates come from the panel.
+    """
     code = code.strip().upper()
-    sums = provider_rate_sums(panel).where(F.col("months") > 0)
+    sums, months = provider_and_month_sums(panel)
+    sums = sums.where(F.col("months") > 0)
     focus = sums.where(F.col("org_code") == F.lit(code))
     f = focus.select(F.struct("sum_tenths", "months")).scalar()
     counts = sums.agg(
@@ -151,7 +149,7 @@ def provider_standing(panel: DataFrame, national: DataFrame, code: str) -> DataF
             F.count(F.lit(1)).alias("n_ranked"),
         )
     ).scalar()
-    nat_mean = national.agg(F.avg("national_4hr_pct")).scalar()
+    nat_mean = (months if national is None else national).agg(F.avg("national_4hr_pct")).scalar()
     return focus.select(
         "org_code",
         counts.getField("rank").alias("rank"),
@@ -162,12 +160,14 @@ def provider_standing(panel: DataFrame, national: DataFrame, code: str) -> DataF
     ).withColumn("lead", F.col("mean_4hr") - F.col("national_mean"))
 
 
-def provider_scorecard_by_code(panel: DataFrame, eligible: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
-    """Scorecard grouped on the code alone, under the latest name, so renamed providers stay whole."""
-    scored = eligible.groupBy("org_code").agg(*_score_aggs()).where(F.col("months_reported") >= F.lit(min_months))
-    return _with_latest_name(scored, latest_names(panel)).select(
-        "org_code", "org_name", "months_reported", "avg_4hr_pct", "worst_month_pct", "total_type1_att"
-    )
+def provider_scorecard_by_code(panel: DataFrame, min_att: int = MIN_ATTENDANCES, min_months: int = MIN_MONTHS) -> DataFrame:
+    """Scorecard of eligible rows grouped on the code alone, under the latest name, so renamed providers stay whole."""
+    counts = (F.col("att_type1") >= F.lit(min_att)) & _rate().isNotNull()
+    sums = {"months_reported": F.when(counts, F.lit(1).cast("bigint")), "sum_tenths": F.when(counts, tenths(_rate())), "total_type1_att": F.when(counts, F.col("att_type1"))}
+    scored = sums_under_latest_name(panel, sums, {"worst_month_pct": F.when(counts, _rate())})
+    average = round_mean_tenths(F.col("sum_tenths"), F.col("months_reported")).alias("avg_4hr_pct")
+    kept = scored.where(F.col("months_reported") >= F.lit(min_months))
+    return kept.select("org_code", "org_name", "months_reported", average, "worst_month_pct", "total_type1_att")
 
 
 def provider_financial_year(eligible: DataFrame, cutover: dt.date = FY_CUTOVER) -> DataFrame:

@@ -26,7 +26,7 @@ from panelkpi.functions.numbers import parse_whole_number, rate_tenths_even, rou
 from panelkpi.functions.text import normalise_label
 from panelkpi.operators.clean import RATE_OVER_100, TOTAL_ROW, UNDATED, is_total_row
 from panelkpi.operators.combine import combine_one_row, explode_structs, share_pct
-from panelkpi.operators.joins import bounded_broadcast
+from panelkpi.operators.joins import bounded_broadcast, computed_once
 from panelkpi.sources.submissions import header_layout, trimmed_header
 
 
@@ -175,7 +175,10 @@ def audit_checks(panel: DataFrame, min_att: int = CHECK_MIN_ATTENDANCES) -> Data
         _rate() < F.lit(LOW_RATE),
         _zero_breach(min_att),
     ]
-    counts = panel.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(p).alias(f"c{i}") for i, p in enumerate(preds)])
+    # Counted by code and name first, so that renamed codes come from the same pass.
+    named = computed_once(panel.groupBy("org_code", "org_name").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(p).alias(f"c{i}") for i, p in enumerate(preds)]))
+    none = F.lit(0).cast("bigint")
+    counts = named.agg(*[F.coalesce(F.sum(c), none).alias(c) for c in ("rows", *(f"c{i}" for i in range(len(preds))))])
     items = [
         F.struct(
             F.lit(name).alias("check"),
@@ -184,7 +187,7 @@ def audit_checks(panel: DataFrame, min_att: int = CHECK_MIN_ATTENDANCES) -> Data
         )
         for i, name in enumerate(AUDIT_CHECKS[:-1])
     ]
-    renamed = renamed_code_groups(panel).agg(
+    renamed = renamed_code_groups(named).agg(
         F.lit("renamed_orgs").alias("check"), F.count(F.lit(1)).alias("n"), F.lit(None).cast("double").alias("pct")
     )
     return explode_structs(counts, items).unionByName(renamed)
@@ -208,15 +211,25 @@ def enforce_quality_gate(gate: DataFrame) -> list:
     return rows
 
 
-def provider_rate_sums(panel: DataFrame) -> DataFrame:
-    """Per code (a null code is one group): rows, rated rows, exact rate sum in tenths, attendances."""
+def provider_and_month_sums(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rate sums per code (a null code is one group) and the national rate per month, from one pass over the panel.
+
+    Per code: ``rows``, ``months`` (rated rows), the exact sum of rates in tenths and the mean
+    attendances of rated rows.  Per month: ``date`` and ``national_4hr_pct``.
+    """
     rated = _rate().isNotNull()
-    return panel.groupBy("org_code").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(rated).alias("months"),
-        F.sum(F.when(rated, tenths(_rate()))).alias("sum_tenths"),
-        F.avg(F.when(rated, F.col("total_attendances"))).alias("mean_att"),
+    both = computed_once(
+        panel.groupingSets([["org_code"], ["date"]], "org_code", "date").agg(
+            F.grouping("org_code").alias("_month"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(rated).alias("months"),
+            F.sum(F.when(rated, tenths(_rate()))).alias("sum_tenths"),
+            F.avg(F.when(rated, F.col("total_attendances"))).alias("mean_att"),
+            rate_tenths_even(F.sum("att_type1"), F.coalesce(F.sum("over4hr_type1"), F.lit(0).cast("bigint"))).alias("national_4hr_pct"),
+        )
     )
+    providers = both.where("_month = 0").select("org_code", "rows", "months", "sum_tenths", "mean_att")
+    return providers, both.where("_month = 1").select("date", "national_4hr_pct")
 
 
 def better_than(focus_sum: Column, focus_n: Column, code: str) -> Column:
@@ -226,10 +239,14 @@ def better_than(focus_sum: Column, focus_n: Column, code: str) -> Column:
     return (mean > focus_mean) | ((mean == focus_mean) & (F.col("org_code") < F.lit(code)))
 
 
-def headline_figures(panel: DataFrame, national: DataFrame, code: str) -> DataFrame:
-    """The six quoted figures as ``metric, value``: rows, providers, nat_4hr, focus_4hr, focus_rank, ranked_orgs."""
+def headline_figures(panel: DataFrame, national: DataFrame | None, code: str) -> DataFrame:
+    """The six quoted figures as ``metric, value``: rows, providers, nat_4hr, focus_4hr, focus_rank, ranked_orgs.
+
+    Without a stored ``national`` table the monthly rates come from the panel.
+    """
     code = code.strip().upper()
-    sums = provider_rate_sums(panel)
+    sums, months = provider_and_month_sums(panel)
+    national = months if national is None else national
     ranked = sums.where(F.col("months") > 0)
     focus = ranked.where(F.col("org_code") == F.lit(code))
     f = focus.select(F.struct("sum_tenths", "months")).scalar()
@@ -294,11 +311,11 @@ def zero_breach_sensitivity(panel: DataFrame, min_att: int = CHECK_MIN_ATTENDANC
     return means.select("as_published", "excluding", (F.col("as_published") - F.col("excluding")).alias("delta"))
 
 
-def per_file_stages(rows: DataFrame) -> DataFrame:
-    """Per source file: lines and how many went each way, plus the month range of its dated rows."""
+def _stage_counts() -> list[Column]:
+    """Lines and how many went each way, and the month range of the dated ones."""
     reason = F.col("reason")
     dated = reason.isNull() | (reason == F.lit(RATE_OVER_100))
-    return rows.groupBy("source_file").agg(
+    return [
         F.count(F.lit(1)).alias("lines"),
         F.count_if(reason == F.lit(TOTAL_ROW)).alias("total_rows"),
         F.count_if(reason == F.lit(UNDATED)).alias("undated_rows"),
@@ -306,34 +323,38 @@ def per_file_stages(rows: DataFrame) -> DataFrame:
         F.count_if(reason.isNull()).alias("panel_rows"),
         F.min(F.when(dated, F.col("date"))).alias("first_month"),
         F.max(F.when(dated, F.col("date"))).alias("last_month"),
-    )
+    ]
+
+
+def per_file_stages(rows: DataFrame) -> DataFrame:
+    """Per source file: lines and how many went each way, plus the month range of its dated rows."""
+    return rows.groupBy("source_file").agg(*_stage_counts())
 
 
 def load_profile(rows: DataFrame) -> DataFrame:
-    """One row: files, rows at each cleaning stage, month range and distinct providers."""
-    stages = per_file_stages(rows).agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("lines").alias("rows_loaded"),
-        (F.sum("lines") - F.sum("total_rows")).alias("rows_after_totals"),
-        F.sum("undated_rows").alias("rows_undated"),
-        (F.sum("lines") - F.sum("total_rows") - F.sum("undated_rows")).alias("rows_clean"),
-        F.sum("over_100_rows").alias("rows_removed"),
-        F.sum("panel_rows").alias("rows_final"),
+    """One row: files, rows at each cleaning stage, month range and distinct providers.
+
+    Rows are counted by file and by code in one pass.
+    """
+    grouped = rows.groupingSets([["source_file"], ["org_code"]], "source_file", "org_code").agg(F.grouping("source_file").alias("by_code"), *_stage_counts())
+    of_file = F.col("by_code") == 0
+    zero = F.lit(0).cast("bigint")
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(F.when(of_file, F.col(c))), zero)
+
+    dated = (F.col("panel_rows") + F.col("over_100_rows")) > 0
+    return grouped.agg(
+        F.count_if(of_file).alias("files"),
+        total("lines").alias("rows_loaded"),
+        (total("lines") - total("total_rows")).alias("rows_after_totals"),
+        total("undated_rows").alias("rows_undated"),
+        (total("lines") - total("total_rows") - total("undated_rows")).alias("rows_clean"),
+        total("over_100_rows").alias("rows_removed"),
+        total("panel_rows").alias("rows_final"),
         F.min("first_month").alias("first_month"),
         F.max("last_month").alias("last_month"),
-    )
-    dated = rows.where(F.col("reason").isNull() | (F.col("reason") == F.lit(RATE_OVER_100)))
-    providers = (
-        dated.where(F.col("org_code").isNotNull()).select("org_code").distinct().agg(F.count(F.lit(1)).alias("providers"))
-    )
-    prof = combine_one_row([stages, providers])
-    zero = F.lit(0).cast("bigint")
-    return prof.select(
-        *[F.coalesce(F.col(c), zero).alias(c) for c in ("files", "rows_loaded", "rows_after_totals", "rows_undated",
-                                                         "rows_clean", "rows_removed", "rows_final")],
-        "first_month",
-        "last_month",
-        F.coalesce(F.col("providers"), zero).alias("providers"),
+        F.count_if(~of_file & F.col("org_code").isNotNull() & dated).alias("providers"),
     )
 
 

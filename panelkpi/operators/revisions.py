@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from panelkpi.config import PANEL_COLUMNS
 from panelkpi.functions.numbers import rate_tenths_even, tenths
-from panelkpi.operators.joins import bounded_broadcast, broadcast_if_small
+from panelkpi.operators.joins import bounded_broadcast, broadcast_if_small, computed_once
 from panelkpi.session import checkpoint_dir
 
 REVISION_LEADING = (
@@ -43,28 +43,31 @@ def with_received_at(panel_with_source: DataFrame, files: DataFrame) -> DataFram
     return panel_with_source.join(arrivals, "source_file", "inner")
 
 
+SCATTER = 4096
 HOT_SHARE = 1e-5  # a provider-month holding more than this share of all rows is matched map-side
 
 
 def latest_file_rows(rows: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
     """Keep, per ``(org_code, date)``, only the rows of the latest file; rows without a code all stay.
 
-    Winners come from a map-side-combined aggregation.  Provider-months holding more than
-    ``hot_share`` of all rows (at most ``1 / hot_share`` of them, so their winners are a
-    bounded broadcast) are matched in place; the rest join by a shuffle on the key, which
-    then carries no hot key.
+    Winners come from a map-side-combined aggregation; then all rows are read once more.
+    Provider-months holding more than ``hot_share`` of all rows (at most ``1 / hot_share`` of
+    them, so their winners are a bounded broadcast) are decided where their rows are.  Only the
+    others need the join on the key: decided rows get scattered keys there, so no key is hot.
     """
-    coded = rows.where(F.col("org_code").isNotNull())
-    winners = coded.groupBy("org_code", "date").agg(
-        F.max(F.struct("received_at", "source_file")).alias("_w"), F.count(F.lit(1)).alias("_n")
-    ).select("org_code", "date", F.col("_w.source_file").alias("_win"), "_n")
+    winners = computed_once(
+        rows.where("org_code IS NOT NULL").groupBy("org_code", "date").agg(F.max(F.struct("received_at", "source_file")).alias("_w"), F.count(F.lit(1)).alias("_n"))
+        .select("org_code", "date", F.col("_w.source_file").alias("_win"), "_n")
+    )
     threshold = winners.agg(F.sum("_n").alias("t")).select((F.col("t") * F.lit(hot_share)).alias("t")).scalar()
-    hot = F.broadcast(winners.where(F.col("_n") > threshold).select("org_code", "date", "_win"))
-    cold = winners.where(F.col("_n") <= threshold).select("org_code", "date", "_win")
-    hot_rows = coded.join(hot, ["org_code", "date"], "inner")
-    cold_rows = coded.join(hot, ["org_code", "date"], "left_anti").join(cold, ["org_code", "date"], "inner")
-    kept = hot_rows.unionByName(cold_rows).where(F.col("source_file") == F.col("_win")).drop("_win")
-    return kept.unionByName(rows.where(F.col("org_code").isNull())).select(*REVISION_COLUMNS)
+    hot = winners.where(F.col("_n") > threshold).select("org_code", "date", F.col("_win").alias("_hot"))
+    cold = winners.where(F.col("_n") <= threshold).select(F.col("org_code").alias("_key"), F.col("date").alias("_date"), "_win")
+    decided = F.col("org_code").isNull() | F.col("_hot").isNotNull()
+    scattered = F.concat(F.lit("\0"), F.pmod(F.xxhash64("org_name", "source_file", "att_type1", "total_attendances"), F.lit(SCATTER)).cast("string"))
+    tagged = rows.join(F.broadcast(hot), ["org_code", "date"], "left").where("_hot IS NULL OR _hot = source_file")
+    keyed = tagged.withColumn("_key", F.when(decided, scattered).otherwise(F.col("org_code")))
+    matched = keyed.join(cold, (keyed["_key"] == cold["_key"]) & (keyed["date"] == cold["_date"]), "left")
+    return matched.where(decided | (F.col("_win") == F.col("source_file"))).select(*REVISION_COLUMNS)
 
 
 def revised_submission_changes(rows: DataFrame) -> DataFrame:
@@ -132,8 +135,8 @@ def upsert_into_store(incoming: DataFrame, path: str) -> DataFrame:
     """Merge panel rows (with ``source_file`` and ``received_at``) into the table at ``path``.
 
     The table is partitioned by month and only the months that the incoming rows report are
-    rewritten (dynamic partition overwrite).  The merged months are checkpointed to the
-    session's checkpoint folder before they replace the partitions they were read from.
+    rewritten (dynamic partition overwrite).  Merged months are checkpointed to the session's
+    checkpoint folder before they replace the partitions that they were read from.
     """
     spark = incoming.sparkSession
     rows = incoming.select(*REVISION_COLUMNS)
@@ -146,7 +149,9 @@ def upsert_into_store(incoming: DataFrame, path: str) -> DataFrame:
         months = bounded_broadcast(rows.select("date").distinct())
         stored = stored.join(months, "date", "left_semi")
     checkpoint_dir(spark)
-    merged = merge_latest_files(stored, rows).checkpoint(eager=True)
+    merged = merge_latest_files(stored, rows)
+    if stored is not None:
+        merged = merged.checkpoint(eager=True)
     (
         merged.hint("rebalance", "date")
         .write.mode("overwrite")

@@ -139,13 +139,13 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 def headline_figures(spark: SparkSession, folder: str, code: str = FOCUS_CODE) -> DataFrame:
     """The six quoted headline figures as metric and value."""
     ld = load(spark, folder)
-    return qa.headline_figures(ld.panel, ld.national, code)
+    return qa.headline_figures(ld.panel, None, code)
 
 
 def reconcile_figures(spark: SparkSession, folder: str, code: str = FOCUS_CODE) -> DataFrame:
     """Every comparison; ``quality.enforce_reconciliation`` raises naming the mismatches."""
     ld = load(spark, folder)
-    return qa.reconcile_figures(ld.expected, qa.headline_figures(ld.panel, ld.national, code))
+    return qa.reconcile_figures(ld.expected, qa.headline_figures(ld.panel, None, code))
 
 
 def zero_breach_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,13 +285,12 @@ def ranking_top(spark: SparkSession, folder: str) -> DataFrame:
 def provider_standing(spark: SparkSession, folder: str, code: str = FOCUS_CODE) -> DataFrame:
     """One provider's rank among ranked providers, its means and its lead over the national mean."""
     ld = load(spark, folder)
-    return pr.provider_standing(ld.panel, ld.national, code)
+    return pr.provider_standing(ld.panel, None, code)
 
 
 def provider_scorecard_by_code(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard grouped on the code alone under the latest name."""
-    panel = load(spark, folder).panel
-    return pr.provider_scorecard_by_code(panel, pr.eligible_months(panel))
+    return pr.provider_scorecard_by_code(load(spark, folder).panel)
 
 
 def provider_financial_year(spark: SparkSession, folder: str) -> DataFrame:
