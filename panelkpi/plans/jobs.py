@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from panelkpi.config import FOCUS_CODE, PANEL_COLUMNS
+from panelkpi.operators import corrections as cr
 from panelkpi.operators import focus as fo
 from panelkpi.operators import national as na
 from panelkpi.operators import providers as pr
 from panelkpi.operators import quality as qa
 from panelkpi.operators import regions as rg
+from panelkpi.operators import revisions as rv
 from panelkpi.operators import series as se
 from panelkpi.operators.clean import QUARANTINE_TEXT, RATE_OVER_100, panel_rows, quarantine_from_typed, typed_rows
 from panelkpi.plans.load import load
@@ -132,6 +134,27 @@ def publish_csv_folder(spark: SparkSession, csv_folder: str, root: str, focus_co
     return edition
 
 
+CORRECTED = "corrected"
+
+
+def publish_corrected_edition(spark: SparkSession, folder: str, root: str) -> str:
+    """Publish a corrected panel and national table beside the published ones, which stay as they are.
+
+    They form an edition of their own under ``corrected``: ``panel``, ``national``, and ``judged``
+    with every row that was removed or changed and why.  Returns the edition's folder.
+    """
+    ld = load(spark, folder)
+    edition = editions.new_edition(store.table_path(root, CORRECTED))
+    rows = rv.with_received_at(ld.panel_with_source, ld.subs.files)
+    store.write_table(cr.judged_rows(rows), edition, "all_rows")
+    judged = store.scan_table(spark, edition, "all_rows")
+    store.write_panel(cr.corrected_panel(judged), edition)
+    store.write_table(judged.where("reason IS NOT NULL"), edition, "judged")
+    store.write_table(cr.corrected_national(judged), edition, store.NATIONAL_TABLE)
+    editions.release(spark, store.table_path(root, CORRECTED), edition)
+    return edition
+
+
 def sql_over_tables(spark: SparkSession, out: str, text: str, **args) -> DataFrame:
     """Run Spark SQL over the published ``panel``, ``national`` and ``focus`` tables."""
     for name in (store.PANEL_TABLE, store.NATIONAL_TABLE, store.FOCUS_TABLE):

@@ -487,3 +487,8 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_changed_months(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a stored national series current day by day, renewing only the months that a day's files report."""
     return arrivals.refresh_changed_months(load(spark, folder).subs, output_dir(spark, "refreshed"))
+
+
+def publish_corrected_edition(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a corrected edition of the panel and return its national table."""
+    return store.scan_table(spark, jobs.publish_corrected_edition(spark, folder, jobs.fresh_store(spark)), store.NATIONAL_TABLE)

@@ -9,6 +9,7 @@ file's header, so files with reordered, padded, missing or extra columns line up
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,13 @@ def stack_submissions(*loads: Submissions) -> Submissions:
     """Several loads as one: files and lines stacked by column name, duplicates kept.
 
     A column that one load lacks is null in its rows, so loads from different sources
-    (stored tables, a CSV folder) combine.
+    (stored tables, a CSV folder) combine.  Lines find their header by the file's name, so a name
+    that occurs in two loads is an error.
     """
+    names = [load.files.select("source_file").distinct() for load in loads]
+    shared = reduce(DataFrame.unionAll, names).groupBy("source_file").count().where("count > 1").orderBy("source_file").limit(NAMED_FILES).collect()
+    if shared:
+        raise ValueError(f"files of the same name in several loads: {', '.join(r.source_file for r in shared)}")
     files, lines = loads[0].files, loads[0].lines
     for more in loads[1:]:
         files = files.unionByName(more.files, allowMissingColumns=True)

@@ -60,6 +60,14 @@ def test_csv_folder_and_stored_tables_stack(spark, tmp_path, sf0001):
     assert raw_submissions(both).count() == raw_submissions(stored).count() + 1
 
 
+def test_loads_that_share_a_file_name_do_not_stack(spark, sf0001):
+    from panelkpi.sources.submissions import read_submissions, stack_submissions
+
+    stored = read_submissions(spark, sf0001)
+    with pytest.raises(ValueError, match="several loads: ae_2023"):
+        stack_submissions(stored, stored)
+
+
 def test_byte_order_mark_before_the_header(spark, tmp_path):
     _write(tmp_path / "ae_bom.csv", HEADER, [_row("JUNE")], encoding="utf-8-sig")
     _write(tmp_path / "ae_quoted.csv", HEADER, [_row("JUNE")], encoding="utf-8-sig", quoting=csv.QUOTE_ALL)
