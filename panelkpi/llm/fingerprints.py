@@ -7,6 +7,7 @@ Jaccard similarity of their shingle sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 
 from panelkpi.llm import components
 from panelkpi.llm.similarity_join import document_sets, may_be_alike
-from panelkpi.llm.text import map_texts, mix, shingles
+from panelkpi.llm.text import map_texts, mix, row_type, shingles
 from panelkpi.operators.joins import broadcast_if_small
 from panelkpi.session import checkpoint_dir
 
@@ -84,6 +85,35 @@ def likeness(a: Column, b: Column) -> Column:
     return F.nanvl(equal(a, b), F.lit(None).cast("double"))
 
 
+def likeness_to_next(rows: DataFrame, group: str, fingerprint: str = "fingerprint", into: str = "near_next") -> DataFrame:
+    """``rows`` with the likeness of each fingerprint to that of the next row of its group; null for the last one.
+
+    The next row is the one that follows in the task, so groups must be whole and sorted there, as
+    after a window over them.  Nothing is shuffled.
+    """
+    names = rows.columns
+    places = names.index(group), names.index(fingerprint)
+
+    def finished(batch: pa.RecordBatch, following: pa.RecordBatch | None) -> pa.RecordBatch:
+        groups, prints = ([*batch.column(i).to_pylist(), following.column(i)[0].as_py() if following else None] for i in places)
+        values = np.frombuffer(bytes.fromhex("".join(p or "0" * 4 * PERMUTATIONS for p in prints)), ">u2").reshape(len(prints), -1)
+        near = (values[1:] == values[:-1]).mean(axis=1)
+        last = np.array([a != b for a, b in zip(groups, groups[1:])])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, mask=last)], names=[*names, into])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if batch.num_rows:
+                if held:
+                    yield finished(held, batch)
+                held = batch
+        if held:
+            yield finished(held, None)
+
+    return rows.mapInArrow(run, f"{row_type(rows)}, `{into}` double")
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id") -> DataFrame:
     """One row per document with the smallest ``key`` of its group of near copies (``group_id``).
 

@@ -27,13 +27,39 @@ from panelkpi.session import checkpoint_dir
 
 LENGTH = 400
 ANCHOR = 128
+PART_BYTES = 1 << 18
 
 
 def anchors(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Text number, position, hash, bytes before and after, and context hash of every anchor.
 
-    The context is all that a string of ``length`` bytes around the anchor can reach.
+    The context is all that a string of ``length`` bytes around the anchor can reach.  Texts are
+    handled about ``PART_BYTES`` at a time; of a longer text every part also sees what strings
+    around its own anchors reach, so that memory does not depend on the length of a text.
     """
+    found, parts, size = [], [], 0
+    for number, text in enumerate(texts):
+        for low in range(0, len(text), PART_BYTES):
+            start = max(0, low - length)
+            parts.append((number, start, low, text[start : low + PART_BYTES + length]))
+            size += len(parts[-1][3])
+            if size >= PART_BYTES:
+                found.append(_anchors_of_parts(parts, length))
+                parts, size = [], 0
+    found.append(_anchors_of_parts(parts, length))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _anchors_of_parts(parts: list[tuple[int, int, int, bytes]], length: int) -> tuple[np.ndarray, ...]:
+    """Anchors of parts (text number, where the part starts, where its own anchors start, bytes)."""
+    part, place, *rest = _anchors([p[3] for p in parts], length)
+    number, start, low = (np.array([p[i] for p in parts], np.int64)[part] for i in range(3))
+    place = place + start
+    own = (place >= low) & (place < low + PART_BYTES)
+    return tuple(x[own] for x in (number, place, *rest))
+
+
+def _anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     reach = length - ANCHOR

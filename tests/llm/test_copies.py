@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from panelkpi.llm.fingerprints import BAND_ROWS, fingerprints, likeness, near_copies, signatures
+from panelkpi.llm import repeats
+from panelkpi.llm.fingerprints import BAND_ROWS, fingerprints, likeness, likeness_to_next, near_copies, signatures
 from panelkpi.llm.repeats import without_repeats
 from panelkpi.llm.similarity_join import link_documents
 from panelkpi.llm.suffix_sort import deep_shallow_order
@@ -134,3 +136,19 @@ def test_removed_passages_equal_brute_force(spark):
     ]
     found = {r.doc_id: bytes(r.kept) for r in without_repeats(table(spark, texts)).collect()}
     assert found == brute_force_kept(texts, 400)
+
+
+def test_anchors_of_long_texts_do_not_depend_on_parts(monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [bytes(rng.integers(97, 100, n, dtype=np.uint8)) for n in (9000, 10, 450, 2500, 0, 4096, 399, 400)]
+    whole = {tuple(r) for r in zip(*map(list, repeats._anchors(texts, 400)))}
+    monkeypatch.setattr(repeats, "PART_BYTES", 1000)
+    assert {tuple(r) for r in zip(*map(list, repeats.anchors(texts)))} == whole and len(whole) > 20
+
+
+def test_likeness_to_the_next_row(spark):
+    texts = ["one two three four five six", "one two three four five six", "other words are in this text", None]
+    rows = spark.createDataFrame([(g, i, t) for g in (1, 2) for i, t in enumerate(texts)], "g int, i int, text string")
+    prints = fingerprints(rows.repartition("g").sortWithinPartitions("g", "i"), ("g", "i"))
+    got = {(r.g, r.i): r.near_next for r in likeness_to_next(prints, "g").collect()}
+    assert got[1, 0] == got[2, 0] == 1.0 and got[1, 1] < 0.1 and got[1, 3] is None and got[2, 3] is None
