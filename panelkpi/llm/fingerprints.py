@@ -53,21 +53,26 @@ def signatures(texts: list[bytes], n: int = PERMUTATIONS) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+def fingerprints(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", others: dict[str, str] | None = None) -> DataFrame:
     """The fingerprint of every whole text as hexadecimal digits, with the columns ``keep``.
 
+    ``others`` names further text columns and the columns for their fingerprints.
+
     Equal texts have equal fingerprints; letter case and kinds of white space do not count.  A
     text of fewer than five words is one shingle; null, empty and blank texts have a fingerprint
     of zeros, which is like itself and unlike all others.
     """
-    rows = docs.select(*keep, F.col(text).alias("_text"))
+    others = others or {}
+    rows = docs.select(*keep, *[F.col(c).cast("binary").alias(name) for c, name in others.items()], F.col(text).alias("_text"))
+    names = [*keep, *others.values(), "fingerprint"]
 
     def run(part: pa.Table, texts: list[bytes]) -> pa.RecordBatch:
-        made = pa.array([row.tobytes().hex() for row in signatures(texts)], pa.string())
-        return pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(keep))), made], names=[*keep, "fingerprint"])
+        more = [[v or b"" for v in part.column(i).to_pylist()] for i in range(len(keep), len(keep) + len(others))]
+        made = [pa.array([row.tobytes().hex() for row in signatures(some)], pa.string()) for some in (*more, texts)]
+        return pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(keep))), *made], names=names)
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return map_texts(rows, run, f"{kept}, fingerprint string", "_text")
+    kept = [f"{row_type(docs.select(*keep))}"] if keep else []
+    return map_texts(rows, run, ", ".join(kept + [f"`{name}` string" for name in names[len(keep) :]]), "_text")
 
 
 def likeness(a: Column, b: Column) -> Column:
