@@ -11,7 +11,6 @@ how far each occurrence is repeated.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
