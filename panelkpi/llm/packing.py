@@ -18,16 +18,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelkpi.llm.text import read_table
+from panelkpi.llm.text import read_table, row_type
 from panelkpi.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 1024
 SALTS = 64  # documents of one length are numbered in so many groups, as one length may be very common
 CACHED_WORDS = 400_000
+BLOCK_BYTES = 1 << 25  # pieces that a task holds at once to pack them where they are
 # How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "piece int, start long, length long, ids binary"
@@ -209,6 +211,63 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, order: tuple[str, .
     return numbered.mapInPandas(place, f"{kept}, sequence_id long, offset long")
 
 
+def pack_blocks(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``pieces`` packed where they lie, in blocks of about ``block_bytes``, without moving any row between tasks.
+
+    For pieces that carry their tokens: the result is as from ``pack``, but a sequence never
+    crosses a block, and its pieces follow each other in the output, so that a reader gets whole
+    sequences from one file.  Each block may end with a few sequences that more pieces would have
+    filled.  ``pieces`` needs ``length``; all its columns are kept, and null or repeated values in
+    the others are as good as any.
+    """
+    at = pieces.columns.index("length")
+    schema = f"{row_type(pieces)}, sequence_id long, offset long"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40  # more sequences than a task can hold
+        for block in _blocks(batches, block_bytes):
+            sequence, offset = block_places(block.column(at).to_numpy(), capacity)
+            order = np.lexsort((offset, sequence))
+            made = [pa.array(first + sequence), pa.array(offset)]
+            packed = pa.RecordBatch.from_arrays([*block.columns, *made], names=[*block.schema.names, "sequence_id", "offset"])
+            for i in range(0, len(order), 2000):
+                yield packed.take(pa.array(order[i : i + 2000]))
+            first += int(sequence.max()) + 1
+
+    return pieces.mapInArrow(run, schema)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Batches joined until they hold ``most`` bytes; the last block may be smaller."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.nbytes for b in held) >= most:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def block_places(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence (from 0) and the offset of every piece, given the pieces' lengths."""
+    sizes, counts = np.unique(lengths, return_counts=True)
+    by_length = np.argsort(lengths, kind="stable")
+    unplaced = dict(zip(sizes.tolist(), np.split(by_length, np.cumsum(counts)[:-1])))
+    sequence, offset = np.zeros((2, len(lengths)), dtype=np.int64)
+    number = 0
+    for repeats, recipe in packing_recipes(dict(zip(sizes.tolist(), counts.tolist())), capacity):
+        filled = 0
+        for length in recipe:
+            rows, unplaced[length] = np.split(unplaced[length], [repeats])
+            sequence[rows] = np.arange(number, number + repeats)
+            offset[rows] = filled
+            filled += length
+        number += repeats
+    return sequence, offset
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in a folder of tokenizers, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

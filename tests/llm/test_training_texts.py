@@ -1,8 +1,9 @@
 """Chat formatting, packing, and the whole corpus pipeline. All conversations are made up."""
 
+import itertools
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelkpi.llm.chat import escape, format_conversations, read_turns, unescape
-from panelkpi.llm.packing import pack, packing_recipes, token_pieces, vocabulary_path
+from panelkpi.llm.packing import pack, pack_blocks, packing_recipes, token_pieces, vocabulary_path
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -79,8 +80,25 @@ def test_two_documents_replace_the_shortest_if_they_fill_the_gap_better():
     assert packing_recipes({6: 1, 3: 1, 2: 2}, 10)[0] == (1, [6, 2, 2])
 
 
+def test_blocks_are_packed_in_place_and_sequences_stay_together(spark):
+    rng = random.Random(4)
+    lengths = [rng.choice([1024, 1024, rng.randrange(1, 1025)]) for _ in range(5000)]
+    made = [(None if i % 7 == 0 else i // 2, n, bytes(n)) for i, n in enumerate(lengths)]  # with missing and repeated ids
+    pieces = spark.createDataFrame(made, "doc_id long, length long, ids binary").repartition(3)
+    rows = pack_blocks(pieces, block_bytes=1 << 19).select("doc_id", "length", "sequence_id", "offset").collect()
+    assert Counter((r.doc_id, r.length) for r in rows) == Counter((d, n) for d, n, _ in made)
+    sequences = [(k, list(g)) for k, g in itertools.groupby(rows, lambda r: r.sequence_id)]
+    assert len({k for k, _ in sequences}) == len(sequences)
+    for _, parts in sequences:
+        assert [r.offset for r in parts] == [sum(r.length for r in parts[:i]) for i in range(len(parts))]
+        assert sum(r.length for r in parts) <= 1024
+    assert len(sequences) < 1.02 * sum(lengths) / 1024
+    assert pack_blocks(pieces.limit(0)).count() == 0
+
+
 @needs_vocabulary
-def test_packed_pieces_hold_the_tokens_of_every_text(spark):
+@pytest.mark.parametrize("pack", [pack, pack_blocks])
+def test_packed_pieces_hold_the_tokens_of_every_text(spark, pack):
     texts = [None, "", "a", "a", "two  spaces\n\n and <s> marks", " lead", "many words here " * 1500, "naïve 12345 it's"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = pack(token_pieces(docs, vocabulary_path())).collect()
