@@ -18,6 +18,7 @@ from panelkpi.operators import providers as pr
 from panelkpi.operators import quality as qa
 from panelkpi.operators import regions as rg
 from panelkpi.operators import revisions as rv
+from panelkpi.operators import resent as rs
 from panelkpi.operators import series as se
 from panelkpi.operators import variation as va
 from panelkpi.operators.clean import rejected_rows as quarantine
@@ -479,6 +480,12 @@ def national_vintages(spark: SparkSession, folder: str) -> DataFrame:
     return rv.national_vintages(ld.panel_with_source, ld.subs.files)
 
 
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of files where an earlier one holds at least half of a later one's lines."""
+    ld = load(spark, folder)
+    return rs.resent_files(ld.raw, ld.subs.files)
+
+
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append every file's panel rows to a stored panel in order of arrival, each file wholly or not at all."""
     return arrivals.ingest_arrivals(load(spark, folder).subs, output_dir(spark, "incremental_ingest"))
