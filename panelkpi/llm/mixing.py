@@ -28,19 +28,22 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     All sizes together are shared out by weight.  No source gets more than ``max_repeats``
     times its size: the excess goes to the others by weight until none is above.  That
     fixed point is min(limit, level * weight) with one level for all, which is found by
-    going through the sources in the order in which a rising level fills them.
+    going through the sources in the order in which a rising level fills them.  A source of
+    weight 0 gets nothing, and the others share its size.
     """
     limit = F.col("source_size") * max_repeats
-    order = Window.orderBy(F.col("_limit") / F.col("weight"), F.col("source").asc_nulls_last())
+    # Sources of weight 0 come last, so that the weights from any other source on have a sum above 0.
+    order = Window.orderBy(F.try_divide("_limit", "weight").asc_nulls_last(), F.col("source").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     rest = order.rowsBetween(0, Window.unboundedFollowing)
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("_limit").over(before), F.lit(0))) / F.sum("weight").over(rest)
+    level = F.try_divide(F.sum("source_size").over(everything) - F.coalesce(F.sum("_limit").over(before), F.lit(0)), F.sum("weight").over(rest))
+    full = F.col("_limit").cast("double")
     return (
         sizes.withColumn("_limit", limit)
         .withColumn("_level", level)
         .withColumn("_level", F.max(F.when(F.col("_limit") >= F.col("_level") * F.col("weight"), F.col("_level"))).over(everything))
-        .withColumn("target", F.least(F.col("_limit").cast("double"), F.coalesce(F.col("_level") * F.col("weight"), F.col("_limit").cast("double"))))
+        .withColumn("target", F.when(F.col("weight") == 0, 0.0).otherwise(F.least(full, F.coalesce(F.col("_level") * F.col("weight"), full))))
         .drop("_limit", "_level")
     )
 
@@ -81,13 +84,13 @@ def source_thresholds(docs: DataFrame, weights: Column | None = None, size: Colu
 
     Every document is taken ``whole`` times, and once more if its hash is less than ``below``.
     Sizes are words, or the given column; ``weights`` is a column over ``source``, and without
-    it the sources get 5, 2 and 1 in turn.
+    it the sources get 5, 2 and 1 in turn.  A source of weight 0 or null is left out.
     """
     checkpoint_dir(docs.sparkSession)
     size = word_count(F.col("text")) if size is None else size
     rows = docs.select("source", size.cast("long").alias("size"), document_hash(key).alias("_hash")).checkpoint()
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sizes = cycled_weights(sizes) if weights is None else sizes.withColumn("weight", weights.cast("double"))
+    sizes = cycled_weights(sizes) if weights is None else sizes.withColumn("weight", F.coalesce(weights.cast("double"), F.lit(0.0)))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     state = source_targets(sizes, max_repeats).withColumn("_times", times).withColumn("whole", F.floor("_times").cast("int"))
     state = state.withColumn("budget", (F.col("_times") - F.col("whole")) * F.col("source_size")).drop("_times", "weight")

@@ -31,13 +31,15 @@ WINDOW = 24
 #: Bits per character that a window must reach, by the class of characters the string is made of.
 #: A random window of 24 reaches about 3.2 (hexadecimal) and 4.2 (letters and digits).
 MIN_ENTROPY = {"hex": 3.0, "alphanumeric": 3.9}
-#: Public identifiers that look random: UUIDs, integrity digests, and embedded data of web pages.
+#: Public strings that look random: UUIDs, integrity digests, and files embedded in web pages; also plain words and numbers.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     r"sha(?:256|384|512)-[A-Za-z0-9+/=]+",
+    r"base64,[A-Za-z0-9+/_=-]+",
     r"[A-Za-z]+(?:[-_/][A-Za-z]+)*",
     r"[0-9_/=+-]+",
 )
+EMBEDDED = "base64,"  # what precedes an embedded file; the allow-list sees it together with the file
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 # One entry more than a window holds, as the next character is counted before the first one leaves.
@@ -102,7 +104,8 @@ def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tu
     for start, end, whole in _candidates(text, known):
         # What is left beside a known secret still has the character that joined them.
         word = text[start:end] if whole else text[start:end].strip(JOINTS)
-        if word.isalpha() or allowed is not None and allowed.fullmatch(word):
+        context = EMBEDDED if text.endswith(EMBEDDED, 0, start) else ""
+        if allowed is not None and allowed.fullmatch(context + word):
             continue
         if highest_entropy(word) >= MIN_ENTROPY[character_class(word)]:
             found.append(("entropy", start, end))
