@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ BLOCK_BYTES = 1 << 25  # pieces that a task holds at once to pack them where the
 # How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "piece int, start long, length long, ids binary"
+PLACES = "sequence_id long, offset long"
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class ByteTokenizer:
@@ -95,8 +97,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 2, most: int =
     null counts as an empty text, which is the end id alone.  ``vocabulary`` is the path of a
     byte-level BPE vocabulary on every executor.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
     rows = docs.select(*keep, F.col(text).alias("_text"))
+    return rows.mapInArrow(_cut_into_pieces(vocabulary, end_id, most, keep), f"{row_type(docs.select(*keep))}, {PIECES}")
+
+
+def _cut_into_pieces(vocabulary: str, end_id: int, most: int, keep: tuple[str, ...]) -> Step:
+    end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(vocabulary)
@@ -114,8 +120,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 2, most: int =
                     yield pa.RecordBatch.from_arrays(kept + made, names=[*keep, "piece", "start", "length", "ids"])
                     at, piece, start, length, ids = [], [], [], [], []
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{kept}, {PIECES}")
+    return run
 
 
 def packing_recipes(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, list[int]]]:
@@ -220,13 +225,21 @@ def pack_blocks(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, block_bytes:
     filled.  ``pieces`` needs ``length``; all its columns are kept, and null or repeated values in
     the others are as good as any.
     """
-    at = pieces.columns.index("length")
-    schema = f"{row_type(pieces)}, sequence_id long, offset long"
+    return pieces.mapInArrow(_fill_blocks(capacity, block_bytes), f"{row_type(pieces)}, {PLACES}")
+
+
+def pack_texts(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = SEQUENCE_TOKENS, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+    """``pack_blocks`` of the ``token_pieces`` of whole texts, in one step, so that token ids stay in one process."""
+    rows = docs.select(*keep, F.col(text).alias("_text"))
+    cut, fill = _cut_into_pieces(vocabulary, end_id, capacity, keep), _fill_blocks(capacity, BLOCK_BYTES)
+    return rows.mapInArrow(lambda batches: fill(cut(batches)), f"{row_type(docs.select(*keep))}, {PIECES}, {PLACES}")
+
 
+def _fill_blocks(capacity: int, block_bytes: int) -> Step:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40  # more sequences than a task can hold
         for block in _blocks(batches, block_bytes):
-            sequence, offset = block_places(block.column(at).to_numpy(), capacity)
+            sequence, offset = block_places(block.column("length").to_numpy(), capacity)
             order = np.lexsort((offset, sequence))
             made = [pa.array(first + sequence), pa.array(offset)]
             packed = pa.RecordBatch.from_arrays([*block.columns, *made], names=[*block.schema.names, "sequence_id", "offset"])
@@ -234,7 +247,7 @@ def pack_blocks(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, block_bytes:
                 yield packed.take(pa.array(order[i : i + 2000]))
             first += int(sequence.max()) + 1
 
-    return pieces.mapInArrow(run, schema)
+    return run
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -244,8 +257,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
         if batch.num_rows:
             held.append(batch)
         if sum(b.nbytes for b in held) >= most:
-            yield pa.concat_batches(held)
-            held = []
+            block, held = pa.concat_batches(held), []
+            yield block
     if held:
         yield pa.concat_batches(held)
 

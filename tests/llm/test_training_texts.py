@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelkpi.llm.chat import escape, format_conversations, read_turns, unescape
-from panelkpi.llm.packing import pack, pack_blocks, packing_recipes, token_pieces, vocabulary_path
+from panelkpi.llm.packing import pack, pack_blocks, pack_texts, packing_recipes, token_pieces, vocabulary_path
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -97,11 +97,11 @@ def test_blocks_are_packed_in_place_and_sequences_stay_together(spark):
 
 
 @needs_vocabulary
-@pytest.mark.parametrize("pack", [pack, pack_blocks])
-def test_packed_pieces_hold_the_tokens_of_every_text(spark, pack):
+@pytest.mark.parametrize("packed", [lambda docs, path: pack(token_pieces(docs, path)), pack_texts], ids=["numbered", "in place"])
+def test_packed_pieces_hold_the_tokens_of_every_text(spark, packed):
     texts = [None, "", "a", "a", "two  spaces\n\n and <s> marks", " lead", "many words here " * 1500, "naïve 12345 it's"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = pack(token_pieces(docs, vocabulary_path())).collect()
+    rows = packed(docs, vocabulary_path()).collect()
     whole = Tokenizer.from_file(vocabulary_path())
     ids, places = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
