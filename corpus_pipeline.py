@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkpi.llm.mixing import mix_sources
-from panelkpi.llm.packing import pack_blocks, token_pieces, vocabulary_path
+from panelkpi.llm.packing import pack_texts, vocabulary_path
 from panelkpi.llm.quality import THRESHOLD, corpus_model, quality_score
 from panelkpi.llm.secret_scan import redact
 from panelkpi.llm.similarity_join import link_documents
@@ -43,7 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every piece of every document, their checksum, and their place in the training sequences."""
-    return pack_blocks(token_pieces(docs, vocabulary_path()).withColumn("ids_crc32", F.crc32("ids")))
+    return pack_texts(docs, vocabulary_path()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
