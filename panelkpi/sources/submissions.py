@@ -111,13 +111,15 @@ def check_label_headers(layout: DataFrame, bad: int | None = None) -> None:
 
 
 TASKS_PER_CORE = 4
+UNEVEN = 1.25  # a task may hold so many times a core's share of the rows
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+    """Spread a scan that leaves cores idle: too few partitions, or most rows in a few of them.
 
-    A large input already arrives in many splits and is left alone; a small one that sits
-    in a single file would otherwise be parsed by one task.  Rows are dealt round-robin, so
+    A Parquet file is cut by size, but all rows of a row group go to one of its splits, so a
+    large file can arrive in many splits of which most are empty.  Rows are therefore counted
+    by partition, which reads no cells.  An even input is left alone.  Rows are dealt round-robin, so
     even a large group of identical copied lines is spread evenly (a content hash would send
     all copies to one task); Spark sorts each split first, so a retry deals the same way.
     """
@@ -128,12 +130,18 @@ def spread_scan(df: DataFrame) -> DataFrame:
         partitions = df.rdd.getNumPartitions()
     except Exception:
         return df
-    if partitions < cores:
+    if partitions < cores or _uneven(df, cores):
         # A few tasks per core, so uneven rows and stragglers even out.
         return df.repartition(cores * TASKS_PER_CORE)
     return df
 
 
+def _uneven(df: DataFrame, cores: int) -> bool:
+    """Whether one partition holds clearly more rows than a core's share."""
+    held = df.groupBy(F.spark_partition_id()).count().agg(F.max("count").alias("most"), F.sum("count").alias("rows")).first()
+    return bool(held.rows) and held.most * cores > held.rows * UNEVEN
+
+
 def bind_cells(
     lines: DataFrame, layout: DataFrame, files: int | None = None, broadcast_max_rows: int | None = None
 ) -> DataFrame:
