@@ -19,10 +19,13 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
 def parse_whole_number(c: Column) -> Column:
     """Bigint from text such as `12`, ` 12 `, `+12` or `12.0`; null for anything else.
 
-    `1,234`, `-`, `12.5`, `NaN` and out-of-range values give null.
+    `1,234`, `-`, `12.5`, `NaN` and out-of-range values give null.  Most cells are plain digits;
+    those are cast at once, only the others are trimmed and matched.
     """
+    plain = c.try_cast("bigint")
     t = trim_white_space(c)
-    return F.when(t.rlike(WHOLE_NUMBER), F.substring_index(t, ".", 1).try_cast("bigint"))
+    lenient = F.when(t.rlike(WHOLE_NUMBER), F.substring_index(t, ".", 1).try_cast("bigint"))
+    return F.when(plain.cast("string") == c, plain).otherwise(lenient)
 
 
 def rate_tenths_even(attendances: Column, breaches: Column) -> Column:

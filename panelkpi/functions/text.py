@@ -32,4 +32,4 @@ def normalise_label(c: Column) -> Column:
 
 def null_if_token(c: Column) -> Column:
     """Null for an empty cell or one of the null tokens, else the cell verbatim."""
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    return F.when(F.find_in_set(c, F.lit(",".join(NULL_TOKENS))) == 0, c)

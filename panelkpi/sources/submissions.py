@@ -18,6 +18,7 @@ from panelkpi.config import CLEAN_NAMES, LABEL_HEADERS, PUBLISHED_HEADERS
 from panelkpi.functions.text import null_if_token, trim_white_space
 from panelkpi.functions.cache import cache_per_context
 from panelkpi.operators.joins import broadcast_if_small, broadcast_limit
+from panelkpi.session import keep_methods_compiled
 
 
 NAMED_FILES = 1000  # an error names at most so many files
@@ -153,6 +154,7 @@ def bind_cells(
     join shuffles on ``source_file`` and adaptive execution splits very large files.
     Reading a line whose file has no row in the layout fails with an error that names the file.
     """
+    keep_methods_compiled(lines.sparkSession)
     layout = layout.withColumn("_known", F.lit(True))
     if files is None:
         side = broadcast_if_small(layout, broadcast_max_rows)
@@ -168,7 +170,7 @@ def bind_cells(
 def _named_cells() -> list[Column]:
     cells = F.col("cells")
     return [
-        null_if_token(F.when(F.col(f"pos_{n}") > 0, F.get(cells, F.col(f"pos_{n}") - 1))).alias(n)
+        null_if_token(F.get(cells, F.col(f"pos_{n}") - 1)).alias(n)  # null for position 0
         for n in CLEAN_NAMES
     ]
 

@@ -28,3 +28,17 @@ def test_panel_windows_are_partitioned(spark, sf0001):
     assert "Window" in plan and "SinglePartition" not in plan
     plan = _plan(na.national_monthly(ld.panel))
     assert "HashAggregate" in plan and "Window" not in plan
+
+
+def test_wide_rows_are_not_left_to_the_interpreter(spark, sf0001):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "65535")
+        load(spark, sf0001).panel
+        assert spark.conf.get(limit) == "8000"
+        spark.conf.set(limit, "6000")
+        load(spark, sf0001).panel
+        assert spark.conf.get(limit) == "6000"  # a session's own choice is kept
+    finally:
+        spark.conf.set(limit, before)
