@@ -16,6 +16,20 @@ LINE_SCHEMA = StructType(
 )
 
 
+FILES_PER_BATCH = 4
+MOST_BATCHES = 10
+STATE_PARTITIONS = 8
+
+
+def files_per_batch(waiting: int) -> int:
+    """How many landing files a micro-batch should take when so many are waiting.
+
+    Every micro-batch has a fixed cost, so a long backlog is worked off in about ``MOST_BATCHES``
+    of them, however many files it holds; a few files are taken ``FILES_PER_BATCH`` at a time.
+    """
+    return max(FILES_PER_BATCH, -(-waiting // MOST_BATCHES))
+
+
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the line files of a landing folder, oldest first, a few files per micro-batch."""
     return (
@@ -43,7 +57,18 @@ def run(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch to ``write_batch``; with ``available_now``
-    it processes what has landed and stops."""
+    it processes what has landed and stops.
+
+    The running totals are few rows, so their state is kept in ``STATE_PARTITIONS`` partitions: each
+    one costs a task and a state file in every micro-batch.  A stream that resumes keeps the number
+    that it began with.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()  # the stream takes a copy of the settings
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)

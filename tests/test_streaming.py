@@ -10,7 +10,7 @@ from panelkpi.operators import national as na
 from panelkpi.operators import quality as qa
 from panelkpi.operators.clean import dated_rows, panel_rows, typed_rows
 from panelkpi.sources.submissions import Submissions, raw_submissions
-from panelkpi.streaming.common import read_landing
+from panelkpi.streaming.common import files_per_batch, read_landing
 from panelkpi.streaming.ingest import start_incremental_ingest, stored_panel
 from panelkpi.streaming.national import start_national_monthly
 from panelkpi.streaming.quality import start_quality_counts
@@ -88,3 +88,20 @@ def test_incremental_ingest_appends_each_file_once(spark, tables, tmp_path):
     batch = panel_rows(_batch_rows(tables)).select(*stored.columns)
     assert _sorted(stored) == _sorted(batch)
     assert {r.source_file for r in stored.select("source_file").distinct().collect()} == {d[0] for d in DELIVERIES}
+
+
+def test_a_backlog_takes_a_bounded_number_of_batches():
+    assert [files_per_batch(n) for n in (0, 1, 40)] == [4, 4, 4]
+    assert all(-(-n // files_per_batch(n)) <= 10 for n in (41, 704, 7_600, 45_601))
+
+
+def test_running_totals_are_kept_in_few_partitions(spark, tables, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _run_in_two_waves(spark, tables, tmp_path, start_national_monthly)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = [d for d in os.listdir(tmp_path / "ckpt" / "state" / "0") if d.isdigit()]
+    assert len(kept) == 8
