@@ -20,6 +20,7 @@ from panelkpi.sources.submissions import Submissions, raw_submissions
 from panelkpi.streaming.ingest import INGEST_COLUMNS
 
 FILES_PER_RUN = 1000
+MOST_RUNS = 4
 SUMS = NATIONAL_COLUMNS[1:-1]
 REFRESHED_COLUMNS = NATIONAL_COLUMNS + ("refreshes", "last_refresh")
 
@@ -35,12 +36,19 @@ def _pending(subs: Submissions, root: str) -> DataFrame:
     return subs.files.join(applied, "source_file", "left_anti")
 
 
-def ingest_arrivals(subs: Submissions, root: str, files_per_run: int = FILES_PER_RUN) -> DataFrame:
+def run_size(waiting: int) -> int:
+    """How many files to apply at a time: every run reads the lines once, so their number must not grow with the files."""
+    return max(FILES_PER_RUN, -(-waiting // MOST_RUNS))
+
+
+def ingest_arrivals(subs: Submissions, root: str, files_per_run: int | None = None) -> DataFrame:
     """Append the panel rows of all files not yet applied, in order of arrival, and return the stored rows.
 
-    Up to ``files_per_run`` files are applied at a time, each of them wholly or not at all.
+    Up to ``files_per_run`` files (by default what ``run_size`` gives) are applied at a time, each of
+    them wholly or not at all.
     """
     spark = subs.files.sparkSession
+    files_per_run = files_per_run or run_size(_pending(subs, root).count())
     while True:
         files = computed_once(_pending(subs, root).orderBy("received_at", "source_file").limit(files_per_run))
         if files.isEmpty():

@@ -89,3 +89,8 @@ def test_a_stopped_refresh_changes_nothing(spark, tmp_path, failing_commit):
         arrivals.refresh_changed_months(subs, root)
     failing_commit.undo()
     assert [r.total_attendances for r in arrivals.refresh_changed_months(subs, root).collect()] == [10]
+
+
+def test_a_backlog_takes_a_bounded_number_of_runs():
+    assert [arrivals.run_size(n) for n in (0, 76, 4_000)] == [1000, 1000, 1000]
+    assert all(-(-n // arrivals.run_size(n)) <= 4 for n in (4_001, 7_600, 45_601))
