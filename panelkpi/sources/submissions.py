@@ -59,7 +59,7 @@ def read_submissions(spark: SparkSession, folder: str) -> Submissions:
     root = folder.rstrip("/")
     return Submissions(
         files=spark.read.parquet(f"{root}/submission_files.parquet"),
-        lines=spark.read.parquet(f"{root}/submission_lines.parquet"),
+        lines=slice_scan(spark.read.parquet(f"{root}/submission_lines.parquet")),
     )
 
 
@@ -137,6 +137,30 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+SLICED_ROWS = 1_000_000  # fewer are dealt faster than so many scans are planned
+SLICES_PER_CORE = 2
+MOST_SLICES = 64  # each is a scan of its own in the plan
+SLICED_BYTES = 8 << 30  # a task holds its row group's compressed pages, so large files get fewer slices
+
+
+def slice_scan(scan: DataFrame, min_rows: int = SLICED_ROWS) -> DataFrame:
+    """Let several tasks share the row groups of a Parquet scan that would leave cores idle.
+
+    Only one task can read a row group's rows, and dealing them to others costs that task far more
+    than decoding them.  So the table is scanned in slices, each keeping every n-th row of a
+    file: every slice decodes all rows, but passes on only its own.  An even scan is left alone,
+    and so is one where no task has ``min_rows`` rows.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    held = scan.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("size"))
+    row = held.agg(F.max("rows").alias("most"), F.sum("rows").alias("rows"), F.max("size").alias("size")).first()
+    if not row.rows or row.most < min_rows or row.most * cores <= row.rows * UNEVEN:
+        return scan
+    slices = min(-(-row.most * cores * SLICES_PER_CORE // row.rows), MOST_SLICES, max(1, SLICED_BYTES // row.size))
+    place = F.col("_metadata.row_index") % slices
+    return reduce(DataFrame.unionAll, [scan.where(place == i) for i in range(slices)])
+
+
 def _uneven(df: DataFrame, cores: int) -> bool:
     """Whether one partition holds clearly more rows than a core's share."""
     held = df.groupBy(F.spark_partition_id()).count().agg(F.max("count").alias("most"), F.sum("count").alias("rows")).first()

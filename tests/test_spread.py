@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from panelkpi.sources.submissions import spread_scan
+from panelkpi.sources.submissions import read_submissions, slice_scan, spread_scan
 
 
 def _held(df):
@@ -32,3 +32,24 @@ def test_an_even_scan_is_left_alone(spark, tmp_path):
         assert spread_scan(scan) is scan
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_lines_of_one_row_group_are_shared_without_a_shuffle(spark, tmp_path):
+    cores, rows = spark.sparkContext.defaultParallelism, 1_000_000
+    spark.range(0, rows, 1, 1).selectExpr("'a.csv' AS source_file", "array(string(id), null) AS cells").write.parquet(f"{tmp_path}/submission_lines.parquet")
+    spark.range(1).selectExpr("'a.csv' AS source_file").write.parquet(f"{tmp_path}/submission_files.parquet")
+    lines = read_submissions(spark, str(tmp_path)).lines
+    assert max(_held(lines)) * cores <= rows
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert spread_scan(lines) is lines
+    found = lines.selectExpr("count(*) AS n", "count(DISTINCT cells[0]) AS texts", "sum(CAST(cells[0] AS bigint)) AS total").first()
+    assert (found.n, found.texts, found.total) == (rows, rows, rows * (rows - 1) // 2)
+
+
+def test_slices_keep_repeated_rows_of_several_files_and_empty_tables(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    for rows in (0, 5, 3_000):
+        spark.range(0, rows, 1, 1).selectExpr("id % 7 AS id").write.mode("append").parquet(path)
+        sliced = slice_scan(spark.read.parquet(path), min_rows=0)
+        held = {r.id: r["count"] for r in sliced.groupBy("id").count().collect()}
+        assert held == {r.id: r["count"] for r in spark.read.parquet(path).groupBy("id").count().collect()}
